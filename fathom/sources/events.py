@@ -50,7 +50,7 @@ def read_event_records(spark: SparkSession, path: str) -> DataFrame:
 def file_day(source_file="source_file") -> Column:
     """The day in the first eight characters of the file name, NULL if not a date."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.try_to_date(F.substring(c, 1, 8), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd")
 
 
 def touches_region(countries=MIDDLE_EAST) -> Column:
@@ -78,73 +78,100 @@ _INTEGER = r"^[+-]?[0-9]+$"
 def parse_decimal(c) -> Column:
     """Trimmed text as a double when it is a plain decimal number, else NULL."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike(_DECIMAL), F.try_cast(t, "double"))
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
 def parse_integer(c) -> Column:
     """Trimmed text as a bigint when it is a whole number, else NULL."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike(_INTEGER), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
 
 
 def parse_yyyymmdd(c) -> Column:
     """Eight digits forming a real calendar date, else NULL."""
     t = F.col(c) if isinstance(c, str) else c
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 # ---------------------------------------------------------------- landing zone
 
 
 def existing_days(spark: SparkSession, landing: str) -> DataFrame | None:
-    """Distinct file days already stored in the landing zone (from partition
-    folders only), or None when nothing is stored yet."""
+    """Distinct file days already stored in the landing zone, or None when
+    nothing is stored yet.
+
+    The list is bounded by the calendar (one entry per day), so it is
+    materialised as a small local frame: the write that follows overwrites
+    partitions of the same folder and must not read from it.
+    """
     try:
         stored = spark.read.parquet(landing)
     except Exception:
         return None
-    return stored.select(F.to_date("file_day").alias("file_day")).distinct()
+    days = [r[0] for r in stored.select(F.to_date("file_day")).distinct().collect()]
+    if not days:
+        return None
+    return spark.createDataFrame([(d,) for d in days], "file_day date")
 
 
 def land_event_days(spark: SparkSession, records: DataFrame, landing: str,
-                    countries=MIDDLE_EAST) -> int:
+                    countries=MIDDLE_EAST, spread: int = 1, max_rows_per_file: int = 5_000_000) -> None:
     """Store the regional rows of every file day not yet in ``landing``.
 
     Days already stored are skipped (an anti-join against the stored day list,
     which is bounded by the calendar and broadcast). New days are written in
     one job with dynamic partition overwrite, so a day is either fully
     committed or absent: a stopped run leaves no partial day that the rerun
-    would skip, and rerunning never duplicates a day. Returns the number of
-    day partitions written.
+    would skip, and rerunning never duplicates a day.
+
+    Days are hashed over the session's shuffle partitions, so each write task
+    owns whole days and writes one file per day (split every
+    ``max_rows_per_file`` rows). When single days grow too large for one task,
+    ``spread`` > 1 splits each day over that many tasks by a hash of the row.
     """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (records.where(touches_region(countries))
-                   .select(file_day().alias("file_day"), *LANDED_FIELDS)
+                   .select(file_day().alias("file_day"), *LANDED_FIELDS,
+                           F.pmod(F.xxhash64(*[F.col(c) for c in records.columns]), F.lit(spread)).alias("_salt"))
                    .where(F.col("file_day").isNotNull()))
     done = existing_days(spark, landing)
     if done is not None:
         rows = rows.join(F.broadcast(done), "file_day", "left_anti")
-    rows = rows.repartition("file_day")
-    new_days = rows.select("file_day").distinct().count()
-    if new_days:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_day").parquet(landing))
-    return new_days
+    keys = ["file_day", "_salt"] if spread > 1 else ["file_day"]
+    rows = rows.repartition(parts, *keys).drop("_salt")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", max_rows_per_file)
+         .partitionBy("file_day").parquet(landing))
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    stored = spark.read.parquet(landing)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in LANDED_FIELDS]
+                          + [T.StructField("file_day", T.DateType())])
+    stored = spark.read.schema(schema).parquet(landing)
     return stored.select(F.to_date("file_day").alias("file_day"), *LANDED_FIELDS)
 
 
 # ---------------------------------------------------------------- zipped daily archives
 
 
+def _open_output(folder: str, name: str):
+    """A writable stream for ``folder/name`` on any filesystem Arrow knows
+    (local paths, HDFS, object stores), so executors write archives straight
+    into the shared folder."""
+    from pyarrow import fs
+
+    filesystem, root = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+    filesystem.create_dir(root, recursive=True)
+    return filesystem.open_output_stream(f"{root.rstrip('/')}/{name}")
+
+
 def write_event_archives(records: DataFrame, folder: str) -> None:
     """One zipped, headerless, tab-separated file per ``source_file`` value,
     named by it, every field as text (NULL as an empty field).
 
     Each file is built by one task (``applyInPandas`` per file name), which
-    matches the storage format: a daily archive is a single object.
+    matches the storage format: a daily archive is a single object, so a day
+    must fit in one task's memory, as it does for the daily source files.
     """
     cols = list(EVENT_COLUMNS)
     as_text = records.select(*[F.col(c).cast("string").alias(c) for c in cols])
@@ -156,7 +183,7 @@ def write_event_archives(records: DataFrame, folder: str) -> None:
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
             zf.writestr(name[:-4] if name.endswith(".zip") else name, text + ("\n" if text else ""))
-        with open(os.path.join(folder, name), "wb") as fh:
+        with _open_output(folder, name) as fh:
             fh.write(buf.getvalue())
         return pd.DataFrame({"file": [name], "rows": [len(pdf)]})
 
@@ -164,6 +191,21 @@ def write_event_archives(records: DataFrame, folder: str) -> None:
     out.count()
 
 
+def write_odd_archives(folder: str, last_day) -> None:
+    """Add an empty archive and an unreadable one whose names carry the day
+    ``last_day``, as a reader must tolerate both."""
+    import datetime as dt
+
+    day = last_day or dt.date(2000, 1, 1)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr(f"{day:%Y%m%d}.empty.export.CSV", "")
+    with _open_output(folder, f"{day:%Y%m%d}.empty.export.CSV.zip") as fh:
+        fh.write(buf.getvalue())
+    with _open_output(folder, f"{day:%Y%m%d}.broken.export.CSV.zip") as fh:
+        fh.write(b"this is not a zip archive")
+
+
 def _unzip_lines(batches):
     for pdf in batches:
         paths, lines = [], []
