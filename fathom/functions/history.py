@@ -89,6 +89,33 @@ def pearson_pairs(a: Sequence, b: Sequence, min_pairs: int = 2, eps: float = EPS
     return F.when((n >= min_pairs) & (denom >= eps), cov / denom).otherwise(F.lit(0.0))
 
 
+def with_pearson_pairs(df, a: Sequence[str], b: Sequence[str], out: str, min_pairs: int = 2,
+                       eps: float = EPS, keep: Sequence[str] = ()):
+    """``df`` with column ``out``: the same correlation as ``pearson_pairs``,
+    computed in stages (masked values, then means, then moments) so each
+    projection stays small enough for whole-stage code generation."""
+    masked = []
+    for i, (x, y) in enumerate(zip(a, b)):
+        both = F.col(x).isNotNull() & F.col(y).isNotNull()
+        masked += [F.when(both, F.col(x)).alias(f"_pa{i}"), F.when(both, F.col(y)).alias(f"_pb{i}")]
+    k = len(a)
+    pa, pb = [f"_pa{i}" for i in range(k)], [f"_pb{i}" for i in range(k)]
+    stage1 = df.select(*keep, *masked)
+    stage2 = stage1.select(*keep, *pa, *pb, count_present(pa).alias("_pn"),
+                           mean_present(pa).alias("_pma"), mean_present(pb).alias("_pmb"))
+
+    def dev(c, m):
+        return F.coalesce(F.col(c) - F.col(m), F.lit(0.0))
+
+    cov = _sum([dev(x, "_pma") * dev(y, "_pmb") for x, y in zip(pa, pb)]) / F.col("_pn")
+    va = _sum([dev(x, "_pma") ** 2 for x in pa]) / F.col("_pn")
+    vb = _sum([dev(y, "_pmb") ** 2 for y in pb]) / F.col("_pn")
+    stage3 = stage2.select(*keep, "_pn", cov.alias("_pc"), va.alias("_pva"), vb.alias("_pvb"))
+    denom = F.sqrt("_pva") * F.sqrt("_pvb")
+    corr = F.when((F.col("_pn") >= min_pairs) & (denom >= eps), F.col("_pc") / denom).otherwise(F.lit(0.0))
+    return stage3.select(*keep, corr.alias(out))
+
+
 def ordinal_ranks(values: Sequence[Column]) -> Column:
     """Array of 1-based ordinal ranks of ``values`` (ties by position), in
     the order the values are given. Sorting (value, position) pairs is one

@@ -88,27 +88,32 @@ FROM allocation_panel
 
 def risk_shape(df: DataFrame) -> DataFrame:
     """Volatility, Sharpe-like ratios, skewness, kurtosis and lag-1
-    autocorrelation of each row's history; a window with a NULL is NULL."""
+    autocorrelation of each row's history; a window with a NULL is NULL.
+
+    Means are computed in one projection and the central moments in the
+    next, so every expression stays small and compiled.
+    """
     w5, w20, tail = H.hist("ret", 1, 5), RET, H.hist("ret", 6, 20)
     means = df.select("row_id", *RET, H.mean_strict(w5).alias("_m5"), H.mean_strict(w20).alias("_m20"),
                       H.mean_strict(tail).alias("_mt"))
     m = means.select(
-        "row_id", "_m5", "_m20", *RET,
+        "row_id", "_m5", "_m20",
         H.pop_std_strict(w5, F.col("_m5")).alias("vol_5"),
         H.pop_std_strict(w20, F.col("_m20")).alias("vol_20"),
         H.pop_std_strict(tail, F.col("_mt")).alias("_vt"),
         H.central_moment_strict(w20, F.col("_m20"), 2).alias("_c2"),
         H.central_moment_strict(w20, F.col("_m20"), 3).alias("_c3"),
         H.central_moment_strict(w20, F.col("_m20"), 4).alias("_c4"))
-    ac1 = F.when(F.col("vol_20").isNotNull(), H.pearson_pairs(H.hist("ret", 1, 19), H.hist("ret", 2, 20)))
-    return m.select(
+    ac = H.with_pearson_pairs(df, H.hist("ret", 1, 19), H.hist("ret", 2, 20), "_ac1", keep=["row_id"])
+    joined = m.join(ac, "row_id")
+    return joined.select(
         "row_id", "vol_5", "vol_20",
         (F.col("_m5") / (F.col("vol_5") + EPS)).alias("sharpe_5"),
         (F.col("_m20") / (F.col("vol_20") + EPS)).alias("sharpe_20"),
         F.when(F.col("vol_20").isNotNull(), F.col("vol_5") / (F.col("_vt") + EPS)).alias("vol_ratio"),
         (F.col("_c3") / (F.pow("_c2", 1.5) + EPS)).alias("skew"),
         (F.col("_c4") / (F.col("_c2") * F.col("_c2") + EPS) - 3.0).alias("kurt"),
-        ac1.alias("ac1"))
+        F.when(F.col("vol_20").isNotNull(), F.col("_ac1")).alias("ac1"))
 
 
 def panel_history_risk_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,13 +244,17 @@ UNION ALL
 def crowding(df: DataFrame) -> DataFrame:
     """Correlation of each row's history with its date-and-group peers'
     element-wise median history, same day ('crowding') and with the row's
-    history one day older ('lead_lag')."""
-    w = Window.partitionBy("ts", "alloc_group")
-    medians = df.select("row_id", *RET, *[F.median(c).over(w).alias(f"_p{k}") for k, c in enumerate(RET, 1)])
-    return medians.select(
-        "row_id",
-        H.pearson_pairs(RET, [f"_p{k}" for k in range(1, 21)]).alias("crowding"),
-        H.pearson_pairs(H.hist("ret", 2, 20), [f"_p{k}" for k in range(1, 20)]).alias("lead_lag"))
+    history one day older ('lead_lag').
+
+    The medians are one aggregate per (date, group), joined back on that key;
+    the correlations are staged column arithmetic.
+    """
+    medians = df.groupBy("ts", "alloc_group").agg(*[F.median(c).alias(f"_p{k}") for k, c in enumerate(RET, 1)])
+    rows = df.select("row_id", "ts", "alloc_group", *RET).join(medians, ["ts", "alloc_group"])
+    peers = [f"_p{k}" for k in range(1, 21)]
+    same = H.with_pearson_pairs(rows, RET, peers, "crowding", keep=["row_id"])
+    shifted = H.with_pearson_pairs(rows, H.hist("ret", 2, 20), peers[:19], "lead_lag", keep=["row_id"])
+    return same.join(shifted, "row_id")
 
 
 def panel_crowding_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
