@@ -137,26 +137,15 @@ WHERE {EVENT_REGION_FILTER_SQL} AND {FILE_DAY_SQL} IS NOT NULL
 # ---------------------------------------------------------------- archives
 
 
-def event_archive_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every source file's rows as a zipped tab-separated archive, add an
-    empty and an unreadable archive, and read the folder back."""
-    folder = folder or new_run_dir(spark, "event-archives")
-    records = read_records(spark, data_dir)
-    ev.write_event_archives(records, folder)
-    days = records.agg(F.max(ev.file_day()).alias("d")).first()["d"]
-    ev.write_odd_archives(folder, days)
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Zipped tab-separated daily files under ``folder``, read with the
+    declared all-text schema: file day, id (as a long), event code and
+    mention count; empty and unreadable files add no rows."""
     back = ev.read_event_archives(spark, folder)
     return back.select("file_day", F.col("global_event_id").cast("long").alias("global_event_id"),
                        "event_code", "num_mentions")
 
 
-EVENT_ARCHIVE_ROUNDTRIP_SQL = f"""
-SELECT {FILE_DAY_SQL} AS file_day, global_event_id, nullif(event_code, '') AS event_code,
-       nullif(num_mentions, '') AS num_mentions
-FROM event_records
-"""
-
-
 # ---------------------------------------------------------------- typing
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fathom.functions.safe import null_nan
 from fathom.sources.tables import read_table
@@ -70,3 +71,44 @@ def merge_price_loads(target: DataFrame | None, loads: DataFrame) -> DataFrame:
     incoming = normalize_loads(loads.select(*PRICE_COLUMNS))
     union = incoming if target is None else target.select(*PRICE_COLUMNS).unionByName(incoming)
     return latest_loads(union, columns=PRICE_COLUMNS).select(*PRICE_COLUMNS)
+
+
+# Accepted names of the date column in imported price files.
+DATE_COLUMN_NAMES = ("trade_date", "Date")
+
+#: Declared schema of a price CSV file, in column order.
+PRICE_CSV_SCHEMA = T.StructType([
+    T.StructField("instrument_id", T.LongType()), T.StructField("symbol", T.StringType()),
+    T.StructField("asset_class", T.StringType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
+    T.StructField("bid", T.DoubleType()), T.StructField("ask", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampNTZType())])
+
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "nanValue": "NaN"}
+
+
+def read_price_csvs(spark: SparkSession, paths, schema: T.StructType = PRICE_CSV_SCHEMA) -> DataFrame:
+    """Read header CSV price files with a declared schema.
+
+    Files name their date column ``trade_date`` or ``Date``; columns are
+    bound by position to ``schema`` (no inference, no per-file header
+    matching), so both spellings load into ``trade_date``. Only the header
+    line of each path is read to reject a date column of any other name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    for path in paths:
+        header = spark.read.option("header", "true").csv(path).columns
+        date_name = header[3] if len(header) > 3 else None
+        if date_name not in DATE_COLUMN_NAMES:
+            raise ValueError(f"{path}: unexpected date column name {date_name!r}")
+    return spark.read.options(**CSV_OPTIONS, enforceSchema="true").schema(schema).csv(paths)
+
+
+def write_by_year(prices: DataFrame, path: str) -> None:
+    """Parquet partitioned by the year of ``trade_date``."""
+    prices.withColumn("year", F.year("trade_date")).write.mode("overwrite").partitionBy("year").parquet(path)
+
+
+def read_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("year")
