@@ -132,3 +132,82 @@ def occupancy_granger_test(spark: SparkSession, data_dir: str, instrument_id: in
     rets = closes.select("trade_date", (F.col("close") / F.lag("close").over(w) - 1.0).alias("y"))
     joined = rets.where(F.col("y").isNotNull()).join(occ, "trade_date")
     return granger(joined, "trade_date", "x", "y", max_lag)
+
+
+# ---------------------------------------------------------------- mixed-frequency signal table
+
+
+def interpolate_by_position(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Linear interpolation of ``value`` by row position in ``order``: inner
+    gaps are filled on the line between the neighbouring values, leading
+    gaps stay NULL and trailing gaps hold the last value. The input is one
+    daily series (a row per calendar day), so one ordered window holds it."""
+    w = Window.partitionBy(F.lit(0)).orderBy(order)
+    df = df.withColumn("_pos", F.row_number().over(w))
+    known = F.when(F.col(value).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value).alias("v")))
+    df = df.withColumns({"_prev": F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                         "_next": F.first(known, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))})
+    line = F.col("_prev.v") + (F.col("_next.v") - F.col("_prev.v")) * (F.col("_pos") - F.col("_prev.p")) \
+        / (F.col("_next.p") - F.col("_prev.p"))
+    filled = (F.when(F.col(value).isNotNull(), F.col(value)).when(F.col("_prev").isNull(), None)
+              .when(F.col("_next").isNull(), F.col("_prev.v")).otherwise(line))
+    return df.withColumn(out, filled).drop("_pos", "_prev", "_next")
+
+
+def parking_signal_dataset(spark: SparkSession, data_dir: str, instrument_id: int | None = None,
+                           series_id: str | None = None, lags: int = 4, window: int = 7) -> DataFrame:
+    """Daily modelling table for the parking-occupancy signal.
+
+    Occupancy is put on a continuous daily calendar and interpolated; a
+    monthly macro series (first releases, the first monthly series unless
+    given) is carried to every day of its month and forward; an instrument's
+    clean closes (the one with most clean days unless given) are resampled to
+    weeks ending Sunday with the weekly return and next week's direction,
+    and carried to the days of the week. The inner merge gets occupancy lags,
+    a trailing mean and the weekday. All three inputs are aggregated to at
+    most one row per day before any window, so the unpartitioned windows see
+    a calendar-bounded series.
+    """
+    from fathom.plans.macro import first_releases, vintages
+
+    occ = parking_daily_occupancy(spark, data_dir)
+    span = occ.agg(F.min("capture_date").alias("lo"), F.max("capture_date").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    daily = days.join(occ.select(F.col("capture_date").alias("date"), "occupancy_rate"), "date", "left")
+    daily = interpolate_by_position(daily, "date", "occupancy_rate", "occupancy")
+
+    v = vintages(spark, data_dir)
+    monthly = first_releases(v).where(F.col("frequency") == "M")
+    if series_id is None:
+        pick = monthly.agg(F.min("series_id").alias("series_id"))
+        monthly = monthly.join(F.broadcast(pick), "series_id")
+    else:
+        monthly = monthly.where(F.col("series_id") == series_id)
+    sentiment = monthly.select(F.col("observation_date").alias("_month"), F.col("first_value").alias("_sent"))
+    daily = daily.withColumn("_month", F.trunc("date", "month")).join(sentiment, "_month", "left")
+    fill = Window.partitionBy(F.lit(0)).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("sentiment", F.last("_sent", ignorenulls=True).over(fill)).drop("_month", "_sent")
+
+    closes = read_clean_closes(spark, data_dir)
+    if instrument_id is None:
+        counts = closes.groupBy("instrument_id").agg(F.count(F.lit(1)).alias("_n"))
+        pick = counts.agg(F.max_by("instrument_id", F.struct("_n", -F.col("instrument_id"))).alias("instrument_id"))
+        closes = closes.join(F.broadcast(pick), "instrument_id")
+    else:
+        closes = closes.where(F.col("instrument_id") == instrument_id)
+    weekly = closes.groupBy(F.next_day(F.date_sub("trade_date", 1), "Sun").alias("week_end")).agg(
+        F.max_by("close", "trade_date").alias("close"))
+    ww = Window.partitionBy(F.lit(0)).orderBy("week_end")
+    weekly = weekly.withColumns({
+        "weekly_return": F.col("close") / F.lag("close").over(ww) - 1.0,
+        "price_direction": F.when(F.lead("close").over(ww).isNotNull(),
+                                  (F.lead("close").over(ww) > F.col("close")).cast("int"))})
+    daily = daily.withColumn("week_end", F.next_day(F.date_sub("date", 1), "Sun")).join(weekly, "week_end")
+    dw = Window.partitionBy(F.lit(0)).orderBy("date")
+    daily = daily.withColumns({
+        **{f"occupancy_lag{k}": F.lag("occupancy", k).over(dw) for k in range(1, lags + 1)},
+        f"occupancy_mean{window}": F.avg("occupancy").over(dw.rowsBetween(-(window - 1), 0)),
+        "day_of_week": F.weekday("date")})
+    return daily.where(F.col("occupancy").isNotNull() & F.col("sentiment").isNotNull()).select(
+        "date", "occupancy", *[f"occupancy_lag{k}" for k in range(1, lags + 1)], f"occupancy_mean{window}",
+        "day_of_week", "sentiment", "close", "weekly_return", "price_direction")
