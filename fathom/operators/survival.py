@@ -53,8 +53,10 @@ def _edges(df: DataFrame, keys, col: str, buckets: int, name: str) -> DataFrame:
     return df.agg(F.percentile_approx(col, probs, 10000).alias(name))
 
 
-def _attach(df, small, keys):
-    return df.join(F.broadcast(small), keys) if keys else df.crossJoin(F.broadcast(small))
+def _attach(df, edges, keys):
+    """Attach per-key bucket edges; a single keyless row is broadcast, a
+    table with one row per key is joined however the planner prefers."""
+    return df.join(edges, keys) if keys else df.crossJoin(F.broadcast(edges))
 
 
 def concordance_per_row(df: DataFrame, keys, id_col: str, duration: str, event: str, risk: str,

@@ -503,37 +503,35 @@ def oil_direction_models(spark: SparkSession, data_dir: str, folds: int = 5, see
                                          seed=seed),
     }
     present = [r["fold"] for r in folded.select("fold").distinct().collect()]
-    results = []
-    for fold in sorted(present):
-        train = folded.where((F.col("fold") == fold) & (F.col("role") == "train"))
-        test = folded.where((F.col("fold") == fold) & (F.col("role") == "test"))
-        majority = train.agg(F.when(F.avg("label") > 0.5, 1.0).otherwise(0.0).alias("m"))
-        base = test.crossJoin(F.broadcast(majority)).agg(
-            F.count(F.lit(1)).alias("n_test"), F.avg((F.col("label") == F.col("m")).cast("double")).alias("accuracy"))
-        n_train = train.count()
-        results.append(base.select(F.lit("majority").alias("model"), F.lit(fold).alias("fold"),
-                                   F.lit(n_train).alias("n_train"), "n_test", "accuracy"))
-        labels = train.select("label").distinct().count()
-        for name, learner in learners.items():
-            if labels < 2:
-                continue
-            model = Pipeline(stages=[assembler, scaler, learner]).fit(train)
-            scored = model.transform(test).agg(
-                F.count(F.lit(1)).alias("n_test"),
-                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-            results.append(scored.select(F.lit(name).alias("model"), F.lit(fold).alias("fold"),
-                                         F.lit(n_train).alias("n_train"), "n_test", "accuracy"))
+
+    def run_fold(fold):
+        def task():
+            out = []
+            train = folded.where((F.col("fold") == fold) & (F.col("role") == "train"))
+            test = folded.where((F.col("fold") == fold) & (F.col("role") == "test"))
+            stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("up"),
+                              F.countDistinct("label").alias("labels")).first()
+            majority = 1.0 if stats["up"] > 0.5 else 0.0
+            base = test.agg(F.count(F.lit(1)).alias("n_test"),
+                            F.avg((F.col("label") == majority).cast("double")).alias("accuracy")).first()
+            out.append(("majority", fold, stats["n"], base["n_test"], base["accuracy"]))
+            for name, learner in learners.items():
+                if stats["labels"] < 2:
+                    continue
+                model = Pipeline(stages=[assembler, scaler, learner]).fit(train)
+                scored = model.transform(test).agg(
+                    F.count(F.lit(1)).alias("n_test"),
+                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
+                out.append((name, fold, stats["n"], scored["n_test"], scored["accuracy"]))
+            return out
+        return task
+
+    from fathom.plans.learning import run_parallel
+    results = [row for rows in run_parallel([run_fold(f) for f in sorted(present)]) for row in rows]
     schema = "model string, fold int, n_train bigint, n_test bigint, accuracy double"
-    if not results:
-        return spark.createDataFrame([], schema)
-    per_fold = results[0]
-    for r in results[1:]:
-        per_fold = per_fold.unionByName(r)
-    per_fold = per_fold.select(F.col("model"), F.col("fold").cast("int"), F.col("n_train").cast("long"),
-                               F.col("n_test").cast("long"), "accuracy")
+    folded.unpersist()
+    per_fold = spark.createDataFrame(results, schema)
     summary = per_fold.groupBy("model").agg(
         F.lit(0).alias("fold"), F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"),
         F.avg("accuracy").alias("accuracy"))
-    rows = per_fold.unionByName(summary.select(*per_fold.columns)).collect()
-    folded.unpersist()
-    return spark.createDataFrame(rows, schema)
+    return per_fold.unionByName(summary.select(*per_fold.columns))

@@ -8,9 +8,10 @@ payoff table of the game, joined as a literal map (four entries).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.operators.ordered import running_totals
 from fathom.sources.tables import read_table
 
 # Payoff to the agent by (own action, opponent action): the classic
@@ -99,20 +100,25 @@ FROM per_agent GROUP BY agent_strategy
 """
 
 
-def rolling_action_rate(moves: DataFrame, window: int | None = None, min_window: int = 200) -> DataFrame:
+def rolling_action_rate(moves: DataFrame, window: int | None = None, min_window: int = 200,
+                        buckets: int = 64) -> DataFrame:
     """Share of cooperative moves over each agent's last ``w`` moves, full
     windows only; ``w`` = max(200, T // 100) per agent unless given.
 
-    The rate is a running count minus its value ``w`` positions earlier, so
-    the frame width can differ per agent without a per-row frame.
+    An agent's position and running count of cooperative moves are bucketed
+    running totals in (match, turn) order, so even an agent with a large
+    share of all moves is spread over ``buckets`` tasks. The rate at a
+    position is the running count minus its value ``w`` positions earlier,
+    found by an equi-join on (agent, position).
     """
-    w = Window.partitionBy("agent").orderBy("match_id", "turn")
-    pos = moves.select("agent", "match_id", "turn", (F.col("agent_action") == "C").cast("long").alias("_c"))
-    pos = (pos.withColumn("position", F.row_number().over(w).cast("long"))
-              .withColumn("_run", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy("agent"))))
+    order = F.col("match_id") * F.lit(1 << 20) + F.col("turn")
+    base = moves.select("agent", order.alias("_ord"), F.lit(1).alias("_one"),
+                        (F.col("agent_action") == "C").cast("long").alias("_c"))
+    run = running_totals(base, "agent", "_ord", {"pos": "_one", "run": "_c"}, buckets=buckets)
+    sizes = moves.groupBy("agent").agg(F.count(F.lit(1)).alias("_t"))
     width = F.lit(window) if window else F.greatest(F.lit(min_window), F.floor(F.col("_t") / 100))
-    pos = pos.withColumn("window", width.cast("int"))
+    pos = run.join(sizes, "agent").select("agent", F.col("cum_pos").cast("long").alias("position"),
+                                          F.col("cum_run").alias("_run"), width.cast("int").alias("window"))
     back = pos.select("agent", (F.col("position") + F.col("window")).alias("position"), F.col("_run").alias("_prev"))
     full = pos.where(F.col("position") >= F.col("window"))
     joined = full.join(back, ["agent", "position"], "left")

@@ -18,6 +18,7 @@ Three shapes of work appear here:
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -557,17 +558,20 @@ def panel_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(df: DataFrame, id_col: str, label: Column, seed: int = 42, test_share=0.2,
-                     folds: int = 5) -> DataFrame:
+                     folds: int = 5, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Seeded stratified holdout and folds.
 
     Within each class rows are ranked by a seeded hash of the id (bucketed
     ranking, no single-task sort). The first round(test_share·n) positions of
     a class are the test split and positions cycle through the folds, so
     class shares hold in the split and in every fold, whatever the
-    partitioning.
+    partitioning. The number of hash buckets grows with the table so a
+    bucket stays near ``rows_per_bucket`` rows.
     """
     rows = df.select(id_col, label.alias("_class"))
-    ranked = hash_positions(rows, "_class", id_col, seed, out="_pos")
+    n = rows.count()
+    bits = int(min(20, max(6, np.ceil(np.log2(max(n, 1) / rows_per_bucket)))))
+    ranked = hash_positions(rows, "_class", id_col, seed, out="_pos", bits=bits)
     sizes = rows.groupBy("_class").agg(F.count(F.lit(1)).alias("_n"))
     out = ranked.join(F.broadcast(sizes), "_class")
     return out.select(

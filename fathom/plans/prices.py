@@ -776,14 +776,39 @@ GARCH_SCHEMA = T.StructType([
     T.StructField("beta", T.DoubleType())])
 
 
+def ar1_filter(u: np.ndarray, beta: float, s0: float) -> np.ndarray:
+    """s[0] = s0 and s[t] = beta·s[t-1] + u[t] for t >= 1, vectorised in
+    blocks: inside a block the recurrence has the closed form
+    s[a+j] = beta^(j+1)·s[a-1] + beta^j·Σ_{i<=j} beta^(-i)·u[a+i], and the
+    block length keeps beta^(-L) far from overflow."""
+    n = u.shape[0]
+    s = np.empty(n)
+    s[0] = s0
+    if n == 1:
+        return s
+    if beta < 1e-12:
+        s[1:] = u[1:]
+        return s
+    length = int(max(1, min(256, 100.0 / max(-np.log10(beta), 1e-12))))
+    powers = beta ** np.arange(length + 1)
+    inverse = beta ** -np.arange(length)
+    prev = s0
+    for a in range(1, n, length):
+        blk = u[a:a + length]
+        k = blk.shape[0]
+        acc = np.cumsum(blk * inverse[:k])
+        s[a:a + k] = powers[1:k + 1] * prev + powers[:k] * acc
+        prev = s[a + k - 1]
+    return s
+
+
 def _garch_nll(params, e, var0):
     omega, alpha, beta = params
-    n = e.shape[0]
-    s = np.empty(n)
-    s[0] = var0
-    for t in range(1, n):
-        s[t] = omega + alpha * e[t - 1] ** 2 + beta * s[t - 1]
-    if np.any(s <= 0):
+    u = np.empty_like(e)
+    u[0] = 0.0
+    u[1:] = omega + alpha * e[:-1] ** 2
+    s = ar1_filter(u, beta, var0)
+    if np.any(s <= 0) or not np.all(np.isfinite(s)):
         return np.inf
     return 0.5 * np.sum(np.log(2 * np.pi * s) + e ** 2 / s)
 

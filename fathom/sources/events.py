@@ -53,11 +53,13 @@ def file_day(source_file="source_file") -> Column:
 
 
 def touches_region(countries=MIDDLE_EAST) -> Column:
-    """True when actor 1, actor 2 or the action location is in ``countries``
-    (exact text; NULL never matches)."""
+    """Filter condition: actor 1, actor 2 or the action location is in
+    ``countries`` (exact text). A NULL code never matches, since a filter
+    drops rows whose condition is NULL. The plain OR of ``isin`` terms is
+    pushed down to the Parquet scan."""
     cs = list(countries)
-    return F.coalesce(F.col("actor1_country_code").isin(cs) | F.col("actor2_country_code").isin(cs)
-                      | F.col("action_geo_country_code").isin(cs), F.lit(False))
+    return (F.col("actor1_country_code").isin(cs) | F.col("actor2_country_code").isin(cs)
+            | F.col("action_geo_country_code").isin(cs))
 
 
 def any_in(cols, values) -> Column:

@@ -96,3 +96,25 @@ def test_asof_never_looks_ahead(spark):
     got = {r["day"].day: r["v"] for r in asof_best(spine, events, "k", "day", "at", F.col("at"),
                                                     {"v": F.col("v")}).collect()}
     assert got == {5: None, 10: 1.0, 15: 1.0, 20: 2.0, 25: 2.0}
+
+
+def test_garch_fit_is_a_likelihood_maximum():
+    import numpy as np
+
+    from fathom.plans.prices import _garch_nll, fit_garch11
+
+    rng = np.random.default_rng(5)
+    n, omega, alpha, beta = 1500, 0.05, 0.08, 0.9
+    e, s = np.empty(n), omega / (1 - alpha - beta)
+    for t in range(n):
+        e[t] = rng.normal() * np.sqrt(s)
+        s = omega + alpha * e[t] ** 2 + beta * s
+    r = e + 0.03
+    w, a, b = fit_garch11(r)
+    assert a + b < 1 and w > 0
+    mu = r.mean()
+    best = _garch_nll((w, a, b), r - mu, float(np.var(r, ddof=1)))
+    for dw, da, db in ((1.05, 1, 1), (0.95, 1, 1), (1, 1.05, 1), (1, 0.95, 1), (1, 1, 0.99), (1, 1, 1.005)):
+        if a * da + b * db < 1:
+            assert best <= _garch_nll((w * dw, a * da, b * db), r - mu, float(np.var(r, ddof=1))) + 1e-3
+    assert abs(a - alpha) < 0.05 and abs(b - beta) < 0.06
