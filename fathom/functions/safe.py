@@ -109,3 +109,10 @@ def sign(c) -> Column:
     """-1, 0 or 1 as an integer."""
     c = col_of(c)
     return F.when(c > 0, 1).when(c < 0, -1).when(c == 0, 0).cast("int")
+
+
+def attach_row(df, row):
+    """``df`` with the columns of ``row``, a frame of exactly one row (an
+    aggregate without grouping keys), broadcast to every partition. This is
+    how a scalar statistic reaches the rows; it never pairs data rows."""
+    return df.crossJoin(F.broadcast(row))

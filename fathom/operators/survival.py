@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.functions.safe import attach_row
+
 from fathom.operators.ordered import running_totals
 
 
@@ -56,7 +58,7 @@ def _edges(df: DataFrame, keys, col: str, buckets: int, name: str) -> DataFrame:
 def _attach(df, edges, keys):
     """Attach per-key bucket edges; a single keyless row is broadcast, a
     table with one row per key is joined however the planner prefers."""
-    return df.join(edges, keys) if keys else df.crossJoin(F.broadcast(edges))
+    return df.join(edges, keys) if keys else df.transform(attach_row, edges)
 
 
 def concordance_per_row(df: DataFrame, keys, id_col: str, duration: str, event: str, risk: str,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathom.functions.safe import pearson
+from fathom.functions.safe import attach_row, pearson
 from fathom.session import new_run_dir
 from fathom.sources.tables import read_table
 
@@ -188,15 +188,16 @@ def cramers_v(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
         cells = df.select(tag[a].alias("x"), tag[b].alias("y")).groupBy("x", "y").agg(F.count(F.lit(1)).alias("o"))
         rows = cells.groupBy("x").agg(F.sum("o").alias("rx"))
         colm = cells.groupBy("y").agg(F.sum("o").alias("cy"))
-        margins = rows.agg(F.sum("rx").alias("n"), F.count(F.lit(1)).alias("r"), F.collect_list("rx").alias("rxs")) \
-            .crossJoin(colm.agg(F.count(F.lit(1)).alias("c"), F.collect_list("cy").alias("cys")))
+        margins = attach_row(
+            rows.agg(F.sum("rx").alias("n"), F.count(F.lit(1)).alias("r"), F.collect_list("rx").alias("rxs")),
+            colm.agg(F.count(F.lit(1)).alias("c"), F.collect_list("cy").alias("cys")))
         e = F.col("rx") * F.col("cy") / F.col("n")
         yates = F.greatest(F.abs(F.col("o") - e) - 0.5, F.lit(0.0))
         floor = F.greatest(e - 0.5, F.lit(0.0))
-        sums = cells.join(rows, "x").join(colm, "y").crossJoin(F.broadcast(margins.select("n"))).agg(
+        sums = attach_row(cells.join(rows, "x").join(colm, "y"), margins.select("n")).agg(
             F.sum(F.col("o") * F.col("o") / e).alias("_plain"),
             F.sum((yates * yates - floor * floor) / e).alias("_ynz"))
-        both = sums.crossJoin(margins)
+        both = attach_row(sums, margins)
 
         def cell_floor(rx, cy):
             ee = rx * cy / F.col("n")
@@ -396,7 +397,7 @@ def fit_vocabulary(train: DataFrame, col: str) -> DataFrame:
 def encode_categories(df: DataFrame, vocab: DataFrame, col: str, id_col="patient_id") -> DataFrame:
     """Zero-based alphabetical code (NULL when NULL or unseen) and a one-hot
     array of vocabulary length (all zeros when NULL or unseen)."""
-    j = df.select(id_col, col).crossJoin(F.broadcast(vocab))
+    j = df.select(id_col, col).transform(attach_row, vocab)
     pos = F.array_position("vocab", F.col(col))
     return j.select(id_col, col, F.when(pos > 0, (pos - 1).cast("int")).alias("code"),
                     F.transform("vocab", lambda v: F.when(v == F.col(col), 1).otherwise(0)).alias("one_hot"))

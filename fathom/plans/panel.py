@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.functions import history as H
-from fathom.functions.safe import pearson
+from fathom.functions.safe import attach_row, pearson
 from fathom.operators.ordered import hash_positions, running_totals
 from fathom.operators.regression import fit_ols
 from fathom.sources.tables import read_table
@@ -330,7 +330,7 @@ def panel_density(df: DataFrame, threshold: int = 250) -> DataFrame:
         (F.sum(F.when(F.col("dense"), F.col("_rows")).otherwise(0)) / F.sum("_rows")).alias("dense_share"),
         F.count(F.lit(1)).alias("distinct_dates"))
     allocations = df.agg(F.countDistinct("allocation").alias("distinct_allocations"))
-    return (per_date.crossJoin(F.broadcast(shape)).crossJoin(F.broadcast(allocations))
+    return (per_date.transform(attach_row, shape).transform(attach_row, allocations)
                     .select("ts", "entities", "dense", "dense_share", "distinct_allocations", "distinct_dates"))
 
 
@@ -364,7 +364,7 @@ def target_encoding(df: DataFrame, folds: int = 8) -> DataFrame:
                              "_ah": F.sum("_h").over(per_alloc) - F.col("_h")})
     fold_tot = cell.groupBy("fold").agg(F.sum("_n").alias("_fn"), F.sum("_h").alias("_fh"))
     all_tot = fold_tot.agg(F.sum("_fn").alias("_tn"), F.sum("_fh").alias("_th"))
-    fallback = fold_tot.crossJoin(all_tot).select(
+    fallback = attach_row(fold_tot, all_tot).select(
         "fold", ((F.col("_th") - F.col("_fh")) / (F.col("_tn") - F.col("_fn"))).alias("_fb"))
     enc = cell.join(F.broadcast(fallback), "fold").select(
         "allocation", "fold",
@@ -408,7 +408,7 @@ def signal_diagnostics(df: DataFrame) -> DataFrame:
         F.struct(F.lit("ic").alias("kind"), F.lit(0).alias("alloc_group"), F.lit(c).alias("name"),
                  F.col(f"_ic_{c}").alias("value"), F.col(f"_n_{c}").alias("n")) for c in RET])))
     edges = df.agg(F.percentile("ret_1", [0.2, 0.4, 0.6, 0.8]).alias("_e"))
-    binned = df.where(F.col("ret_1").isNotNull()).crossJoin(F.broadcast(edges)).withColumn(
+    binned = df.where(F.col("ret_1").isNotNull()).transform(attach_row, edges).withColumn(
         "_q", F.lit(1) + F.size(F.filter("_e", lambda e: F.col("ret_1") > e)))
     lift = binned.groupBy("_q").agg(F.avg((F.col("target") > 0).cast("double")).alias("value"),
                                     F.count(F.lit(1)).alias("n")).select(
@@ -458,7 +458,7 @@ def feature_drift(df: DataFrame, features=DRIFT_FEATURES, early_share=0.8, min_r
     dates = t.select("_t").distinct()
     cut = dates.agg(F.floor(F.count(F.lit(1)) * early_share).alias("_k"))
     rank = dates.withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_t")))
-    split = rank.crossJoin(F.broadcast(cut)).select("_t", (F.col("_r") <= F.col("_k")).alias("_a"))
+    split = rank.transform(attach_row, cut).select("_t", (F.col("_r") <= F.col("_k")).alias("_a"))
     tagged = t.join(F.broadcast(split), "_t")
     long_df = tagged.select("_a", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features]))).where(
