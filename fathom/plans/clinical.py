@@ -366,10 +366,12 @@ def unscale(scaled: DataFrame, stats: DataFrame) -> DataFrame:
 
 def fitted_scaling(spark: SparkSession, data_dir: str, stats_path: str | None = None) -> DataFrame:
     """Impute, winsorize and scale lab values with statistics fitted on
-    training patients, stored as a table, then applied to all patients."""
+    training patients, stored as a table, then applied to all patients.
+    ``stats_path`` must not exist yet; it defaults to a fresh folder below
+    the shared folder."""
     patients = training_flag(spark, data_dir)
     stats_path = stats_path or new_run_dir(spark, "scaling-stats")
-    fit_scaling(patients.where("train")).write.mode("overwrite").parquet(stats_path)
+    fit_scaling(patients.where("train")).write.parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     return apply_scaling(patients, stats)
 

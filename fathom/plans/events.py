@@ -430,7 +430,7 @@ def oil_direction_dataset(spark: SparkSession, data_dir: str, instrument_id: int
     table = table.select("trade_date", "close", "n_events", "conflict_ratio", "goldstein_mean", "avg_tone",
                          "n_mentions", "target").na.drop()
     out_path = out_path or new_run_dir(spark, "oil-direction")
-    table.write.mode("overwrite").parquet(out_path)
+    table.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

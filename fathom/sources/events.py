@@ -121,7 +121,8 @@ def land_event_days(spark: SparkSession, records: DataFrame, landing: str,
 
     Days already stored are skipped (an anti-join against the stored day list,
     which is bounded by the calendar and broadcast). New days are written in
-    one job with dynamic partition overwrite, so a day is either fully
+    one job with dynamic partition overwrite, which replaces only the day
+    folders this job writes (days not yet stored), so a day is either fully
     committed or absent: a stopped run leaves no partial day that the rerun
     would skip, and rerunning never duplicates a day.
 

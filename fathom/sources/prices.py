@@ -106,8 +106,9 @@ def read_price_csvs(spark: SparkSession, paths, schema: T.StructType = PRICE_CSV
 
 
 def write_by_year(prices: DataFrame, path: str) -> None:
-    """Parquet partitioned by the year of ``trade_date``."""
-    prices.withColumn("year", F.year("trade_date")).write.mode("overwrite").partitionBy("year").parquet(path)
+    """Parquet partitioned by the year of ``trade_date``, into a folder that
+    does not exist yet."""
+    prices.withColumn("year", F.year("trade_date")).write.partitionBy("year").parquet(path)
 
 
 def read_by_year(spark: SparkSession, path: str) -> DataFrame:
