@@ -118,3 +118,42 @@ def test_garch_fit_is_a_likelihood_maximum():
         if a * da + b * db < 1:
             assert best <= _garch_nll((w * dw, a * da, b * db), r - mu, float(np.var(r, ddof=1))) + 1e-3
     assert abs(a - alpha) < 0.05 and abs(b - beta) < 0.06
+
+
+PRICE_SCHEMA = ("instrument_id long, symbol string, asset_class string, trade_date date, close double, "
+                "volume long, bid double, ask double, loaded_at timestamp_ntz")
+FORECAST_SCHEMA = ("run_id string, model string, instrument_id long, forecast_date date, horizon_days int, "
+                   "predicted_return double, prob_up double, var_99 double, es_99 double")
+
+
+def test_bid_ask_accounting(spark, tmp_path):
+    from fathom.plans.forecasts import bid_ask_backtest
+
+    # Made-up quotes and calls for the test: long from day 1, short from day 3.
+    days = [dt.date(2021, 3, 1) + dt.timedelta(days=i) for i in range(5)]
+    closes = [100.0, 101.0, 103.0, 99.0, 98.0]
+    quotes = [(c - 0.5, c + 0.5) for c in closes]
+    loaded = dt.datetime(2021, 4, 1)
+    prices = [(1, "X", "equity", d, c, 10, b, a, loaded) for d, c, (b, a) in zip(days, closes, quotes)]
+    calls = [0.9, 0.8, 0.2, 0.3, 0.9]
+    fc = [("R1", "logistic", 1, d, 1, None, p, None, None) for d, p in zip(days, calls)]
+    spark.createDataFrame(prices, PRICE_SCHEMA).write.parquet(str(tmp_path / "price_history.parquet"))
+    spark.createDataFrame(fc, FORECAST_SCHEMA).write.parquet(str(tmp_path / "model_forecasts.parquet"))
+    got = bid_ask_backtest(spark, str(tmp_path), cost=0.001).first()
+    entry = quotes[1][1]
+    rets = [0.0, closes[2] / closes[1] - 1, quotes[3][0] / entry - 1 - 0.001, -(closes[4] / closes[3] - 1)]
+    assert got["trades"] == 1 and got["n_days"] == 4
+    assert got["total_return_pct"] == pytest.approx(100 * (math.prod(1 + r for r in rets) - 1), rel=1e-9)
+
+
+def test_chronological_split_example(spark, tmp_path):
+    from fathom.plans.prices import chronological_splits
+
+    days = [dt.date(2022, 1, 3) + dt.timedelta(days=i) for i in range(59)]
+    rows = [(7, "Y", "equity", d, 100.0 + (i % 5) - (i % 3), 1, None, None, dt.datetime(2022, 6, 1))
+            for i, d in enumerate(days)]
+    spark.createDataFrame(rows, PRICE_SCHEMA).write.parquet(str(tmp_path / "price_history.parquet"))
+    got = {r["fold"]: r for r in chronological_splits(spark, str(tmp_path)).collect()}
+    assert got[1]["n_train"] == 13 and got[1]["n_test"] == 9
+    assert got[5]["n_train"] == 13 + 4 * 9 and got[5]["n_test"] == 9
+    assert got[0]["n_train"] == 46 and got[0]["n_test"] == 12
