@@ -92,3 +92,22 @@ def annualized_sharpe(r: Column, periods=252) -> Column:
     """mean / population std × √periods, 0 when the std is 0."""
     scale = SQRT_252 if periods == 252 else float(periods) ** 0.5
     return F.coalesce(F.try_divide(F.avg(r), F.stddev_pop(r)), F.lit(0.0)) * F.lit(scale)
+
+
+def add_quotes(df: DataFrame, keys, ts, price: str, spread: float, skew: float = 0.0) -> DataFrame:
+    """Bid and ask around ``price``: price·(1 ∓ spread/2). With ``skew`` the
+    bid rises and the ask falls by skew·z·spread/2 (of the price), z being
+    the next return over the entity's largest absolute next return (0 on the
+    last row): quotes lean toward the coming move. That uses the next price,
+    so it is for building synthetic quotes only, never for a live signal."""
+    half = F.lit(spread / 2.0)
+    bid, ask = F.col(price) * (F.lit(1.0) - half), F.col(price) * (F.lit(1.0) + half)
+    if skew:
+        w = ordered(keys, ts)
+        nxt = F.lead(price).over(w) / F.col(price) - 1.0
+        tagged = df.withColumn("_nr", nxt)
+        scale = F.max(F.abs("_nr")).over(Window.partitionBy(*([keys] if isinstance(keys, str) else keys)))
+        z = F.coalesce(F.try_divide(F.col("_nr"), scale), F.lit(0.0))
+        move = F.lit(skew) * z * half * F.col(price)
+        return tagged.withColumns({"bid": bid + move, "ask": ask - move}).drop("_nr")
+    return df.withColumns({"bid": bid, "ask": ask})

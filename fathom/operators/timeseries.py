@@ -144,3 +144,29 @@ def index_rows(df: DataFrame, keys, ts, out="idx") -> DataFrame:
 
 def clean_numeric(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: null_nan(c) for c in cols})
+
+
+def filter_period(df: DataFrame, ts: str, start=None, end=None, closed: str = "both") -> DataFrame:
+    """Rows whose ``ts`` lies in the period; ``closed`` is 'both', 'left',
+    'right' or 'neither'. Plain comparisons, so the filter reaches the scan."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & ((F.col(ts) >= F.lit(start)) if closed in ("both", "left") else (F.col(ts) > F.lit(start)))
+    if end is not None:
+        cond = cond & ((F.col(ts) <= F.lit(end)) if closed in ("both", "right") else (F.col(ts) < F.lit(end)))
+    return df.where(cond)
+
+
+def fill_gaps(df: DataFrame, keys, ts, cols: Sequence[str], backward: bool = False) -> DataFrame:
+    """Carry the last non-NULL value of each column forward within the
+    entity; with ``backward`` also fill a leading gap from the first later
+    value (this looks ahead, so use it only where that is acceptable)."""
+    past = ordered(keys, ts).rowsBetween(Window.unboundedPreceding, 0)
+    future = ordered(keys, ts).rowsBetween(0, Window.unboundedFollowing)
+    out = {}
+    for c in cols:
+        filled = F.last(c, ignorenulls=True).over(past)
+        if backward:
+            filled = F.coalesce(filled, F.first(c, ignorenulls=True).over(future))
+        out[c] = filled
+    return df.withColumns(out)

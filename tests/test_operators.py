@@ -157,3 +157,39 @@ def test_chronological_split_example(spark, tmp_path):
     assert got[1]["n_train"] == 13 and got[1]["n_test"] == 9
     assert got[5]["n_train"] == 13 + 4 * 9 and got[5]["n_test"] == 9
     assert got[0]["n_train"] == 46 and got[0]["n_test"] == 12
+
+
+def test_period_filter_and_gap_fill(spark):
+    from fathom.operators.timeseries import fill_gaps, filter_period
+
+    rows = [("a", dt.date(2020, 1, d), v) for d, v in ((1, None), (2, 1.0), (3, None), (4, 4.0), (5, None))]
+    df = spark.createDataFrame(rows, "k string, d date, v double")
+    assert filter_period(df, "d", dt.date(2020, 1, 2), dt.date(2020, 1, 4), "left").count() == 2
+    assert filter_period(df, "d", dt.date(2020, 1, 2), dt.date(2020, 1, 4)).count() == 3
+    fwd = [r["v"] for r in fill_gaps(df, "k", "d", ["v"]).orderBy("d").collect()]
+    both = [r["v"] for r in fill_gaps(df, "k", "d", ["v"], backward=True).orderBy("d").collect()]
+    assert fwd == [None, 1.0, 1.0, 4.0, 4.0] and both == [1.0, 1.0, 1.0, 4.0, 4.0]
+
+
+def test_quotes(spark):
+    df = spark.createDataFrame([("a", 1, 100.0), ("a", 2, 110.0), ("a", 3, 99.0)], "k string, t int, p double")
+    plain = {r["t"]: r for r in bt.add_quotes(df, "k", "t", "p", 0.02).collect()}
+    assert plain[1]["bid"] == pytest.approx(99.0) and plain[1]["ask"] == pytest.approx(101.0)
+    skewed = {r["t"]: r for r in bt.add_quotes(df, "k", "t", "p", 0.02, skew=1.0).collect()}
+    assert skewed[1]["bid"] == pytest.approx(100.0) and skewed[1]["ask"] == pytest.approx(100.0)
+    assert skewed[2]["bid"] == pytest.approx(110 * (0.99 - 0.01)) and skewed[2]["ask"] == pytest.approx(110 * 1.02)
+    assert skewed[3]["bid"] == pytest.approx(99 * 0.99)
+
+
+def test_pipeline_round_trip(spark, tmp_path):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    from fathom.sources.models import load_pipeline, save_pipeline
+
+    df = spark.createDataFrame([(float(i), float(i * i)) for i in range(10)], "a double, b double")
+    model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="v"),
+                             StandardScaler(inputCol="v", outputCol="s")]).fit(df)
+    save_pipeline(model, str(tmp_path / "model"))
+    again = load_pipeline(str(tmp_path / "model"))
+    assert model.transform(df).select("s").collect() == again.transform(df).select("s").collect()
