@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from fathom.operators.timeseries import rolling_anomaly
 from fathom.session import new_run_dir
 from fathom.sources import events as ev
-from fathom.sources.tables import read_table, stream_source
+from fathom.sources.tables import read_table
+from fathom.streaming.landing import read_region_sink, start_region_stream
 
 CONFLICT_ROOTS = ("18", "19", "20")
 
@@ -78,44 +79,6 @@ WHERE {EVENT_REGION_FILTER_SQL} AND {FILE_DAY_SQL} IS NOT NULL
 """
 
 
-STREAM_FIELDS = ("global_event_id", "event_code", "event_root_code", "goldstein_scale", "num_mentions",
-                 "num_articles", "avg_tone", "action_geo_country_code")
-
-
-def region_stream(stream: DataFrame) -> DataFrame:
-    """The Middle East filter and projection applied to a stream of records."""
-    return (stream.where(ev.touches_region())
-                  .select(ev.file_day().alias("file_day"), *STREAM_FIELDS)
-                  .where(F.col("file_day").isNotNull()))
-
-
-def start_region_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None):
-    """Start the incremental landing: new record files under ``source`` are
-    filtered and appended to Parquet under ``sink``, partitioned by file day.
-
-    Progress lives in ``checkpoint``: a restarted query resumes after the last
-    committed batch, and the file sink's own log makes every batch land once.
-    Runs until the files present at start are processed.
-    """
-    folder, name_filter = stream_source(spark, source)
-    reader = spark.readStream.schema(ev.EVENT_SCHEMA)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = region_stream(reader.parquet(folder)).repartition(parts, "file_day")
-    return (rows.writeStream.format("parquet").outputMode("append")
-                .option("path", sink).option("checkpointLocation", checkpoint)
-                .partitionBy("file_day").trigger(availableNow=True).start())
-
-
-def read_region_sink(spark: SparkSession, sink: str) -> DataFrame:
-    out = spark.read.parquet(sink)
-    return out.select(F.to_date("file_day").alias("file_day"), *STREAM_FIELDS)
-
-
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental landing over ``event_records`` to completion into a
     fresh sink and return what it stored."""
