@@ -349,14 +349,12 @@ FROM d
 """
 
 
-def target_encoding(df: DataFrame, folds: int = 8) -> DataFrame:
-    """Out-of-fold hit rate of each row's allocation over folds of whole dates.
-
-    Per (allocation, fold) hit and row counts are tiny aggregates; a row's
-    encoding is its allocation's total minus its own fold, falling back to
-    all allocations' other folds. Nothing from the row's own date is used.
-    """
-    rows = df.select("row_id", "allocation", F.pmod(H.ts_number(), F.lit(folds)).cast("int").alias("fold"),
+def fold_encoding(df: DataFrame, folds: int = 8) -> DataFrame:
+    """Per (allocation, fold of dates): the out-of-fold hit rate and the
+    number of same-allocation rows behind it (0 when the fallback, the other
+    folds' rate over all allocations, is used). The table has one row per
+    allocation and fold, whatever the panel's length."""
+    rows = df.select("allocation", F.pmod(H.ts_number(), F.lit(folds)).cast("int").alias("fold"),
                      (F.col("target") > 0).cast("long").alias("_hit"))
     cell = rows.groupBy("allocation", "fold").agg(F.count(F.lit(1)).alias("_n"), F.sum("_hit").alias("_h"))
     per_alloc = Window.partitionBy("allocation")
@@ -366,11 +364,22 @@ def target_encoding(df: DataFrame, folds: int = 8) -> DataFrame:
     all_tot = fold_tot.agg(F.sum("_fn").alias("_tn"), F.sum("_fh").alias("_th"))
     fallback = attach_row(fold_tot, all_tot).select(
         "fold", ((F.col("_th") - F.col("_fh")) / (F.col("_tn") - F.col("_fn"))).alias("_fb"))
-    enc = cell.join(F.broadcast(fallback), "fold").select(
+    return cell.join(F.broadcast(fallback), "fold").select(
         "allocation", "fold",
         F.when(F.col("_an") > 0, F.col("_ah") / F.col("_an")).otherwise(F.col("_fb")).alias("oof_hit_rate"),
         F.col("_an").alias("oof_count"))
-    return rows.join(enc, ["allocation", "fold"]).select("row_id", "fold", "oof_hit_rate", "oof_count")
+
+
+def target_encoding(df: DataFrame, folds: int = 8) -> DataFrame:
+    """Out-of-fold hit rate of each row's allocation over folds of whole dates.
+
+    Per (allocation, fold) hit and row counts are tiny aggregates; a row's
+    encoding is its allocation's total minus its own fold, falling back to
+    all allocations' other folds. Nothing from the row's own date is used.
+    """
+    rows = df.select("row_id", "allocation", F.pmod(H.ts_number(), F.lit(folds)).cast("int").alias("fold"))
+    return rows.join(fold_encoding(df, folds), ["allocation", "fold"]).select(
+        "row_id", "fold", "oof_hit_rate", "oof_count")
 
 
 def panel_target_encoding(spark: SparkSession, data_dir: str, folds: int = 8) -> DataFrame:
