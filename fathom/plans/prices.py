@@ -915,3 +915,47 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str, fit_share=0.7, min_
     pers = F.col("alpha") + F.col("beta")
     return params.select(KEY, "n_fit", "omega", "alpha", "beta", pers.alias("persistence"),
                          F.try_divide(F.lit(np.log(0.5)), F.log(pers)).alias("half_life"))
+
+
+GARCH_FORECAST_SCHEMA = T.StructType([
+    T.StructField(KEY, T.LongType()), T.StructField("segment", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("mae", T.DoubleType())])
+
+
+def garch_forecast_backtest(spark: SparkSession, data_dir: str, fit_share=0.7, min_fit=100,
+                            q: float = 0.9) -> DataFrame:
+    """One-step GARCH(1,1) volatility forecasts on each instrument's held-out
+    returns: parameters are fitted on the first 70% of 100 × log returns, the
+    variance recursion then runs through the rest, each day's forecast using
+    only earlier returns. MAE of the forecast volatility against the absolute
+    return, overall and split at the instrument's ``q`` quantile of absolute
+    test returns (crisis above it, calm otherwise).
+
+    One task per instrument (its daily series is bounded by the calendar).
+    """
+    lr = log_returns(spark, data_dir).where(F.col("log_return").isNotNull())
+    rows = lr.select(KEY, TS, (F.col("log_return") * 100.0).alias("x"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(TS)
+        x = pdf["x"].to_numpy(dtype=float)
+        n_fit = int(np.floor(len(x) * fit_share))
+        if n_fit < min_fit or n_fit >= len(x):
+            return pd.DataFrame(columns=[f.name for f in GARCH_FORECAST_SCHEMA.fields])
+        omega, alpha, beta = fit_garch11(x[:n_fit])
+        mu = float(np.mean(x[:n_fit]))
+        e = x - mu
+        u = np.empty_like(e)
+        u[0] = 0.0
+        u[1:] = omega + alpha * e[:-1] ** 2
+        s = ar1_filter(u, beta, float(np.var(x[:n_fit], ddof=1)))
+        err = np.abs(np.sqrt(s[n_fit:]) - np.abs(e[n_fit:])) / 100.0
+        big = np.abs(e[n_fit:]) > np.quantile(np.abs(e[n_fit:]), q)
+        key = int(pdf[KEY].iloc[0])
+        out = [(key, "all", len(err), float(err.mean()))]
+        for name, mask in (("calm", ~big), ("crisis", big)):
+            if mask.any():
+                out.append((key, name, int(mask.sum()), float(err[mask].mean())))
+        return pd.DataFrame(out, columns=[f.name for f in GARCH_FORECAST_SCHEMA.fields])
+
+    return rows.groupBy(KEY).applyInPandas(run, GARCH_FORECAST_SCHEMA)

@@ -193,3 +193,14 @@ def test_pipeline_round_trip(spark, tmp_path):
     save_pipeline(model, str(tmp_path / "model"))
     again = load_pipeline(str(tmp_path / "model"))
     assert model.transform(df).select("s").collect() == again.transform(df).select("s").collect()
+
+
+def test_garch_forecast_segments_add_up(spark, sf001):
+    from fathom.plans.prices import garch_forecast_backtest
+
+    got = garch_forecast_backtest(spark, sf001).toPandas()
+    assert set(got["segment"]) <= {"all", "calm", "crisis"}
+    for _, part in got.groupby("instrument_id"):
+        total = part.set_index("segment")
+        assert total.loc["all", "n"] == total["n"].drop("all").sum()
+        assert (part["mae"] > 0).all()
