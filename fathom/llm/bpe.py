@@ -132,10 +132,13 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.find_words = regex.compile(vocabulary.word_pattern).findall
+        self.split_space = regex.compile(r"\P{White_Space}+").findall
+        self.separators = regex.compile("[\x1c-\x1f]").search  # white space to str.split() alone
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") \
             if vocabulary.special else None
 
-    def words(self, text: str) -> list[str]:
+    def chunks(self, text: str) -> list[str]:
+        """The normalised text between white space, which words never cross; special tokens stand alone."""
         pieces = self.special.split(text) if self.special and self.special.search(text) else [text]
         out: list[str] = []
         for i, piece in enumerate(pieces):
@@ -143,15 +146,16 @@ class Encoder:
                 out.append(piece)
             else:
                 # Character by character, the capital sigma has one lower-case form.
-                out += self.find_words(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+                out += self.split_space(piece) if self.separators(piece) else piece.split()
         return out
 
     def encode(self, texts: list[str | None]) -> Iterator[pa.ListArray]:
         """Token ids of the texts, in order, as one or more arrays."""
         known: defaultdict[str, int] = defaultdict()
         known.default_factory = known.__len__
-        each = [np.fromiter(map(known.__getitem__, self.words(t)), np.int32) if t else np.empty(0, np.int32) for t in texts]
-        ids, starts, lengths = self._encode_words(list(known))
+        each = [np.fromiter(map(known.__getitem__, self.chunks(t)), np.int32) if t else np.empty(0, np.int32) for t in texts]
+        ids, starts, lengths = self._encode_chunks(list(known))
         known.clear()
         sizes = np.array([lengths[w].sum() for w in each], np.int64)
         lo = 0
@@ -164,23 +168,24 @@ class Encoder:
             yield pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes[lo:hi])].astype(np.int32), flat)
             lo = hi
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all distinct words, and where each word's ids start and how many they are."""
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all distinct chunks, and where each chunk's ids start and how many they are."""
         special = self.vocabulary.special
-        raw = [b"" if w in special else w.encode() for w in words]
-        sizes = np.array([len(r) for r in raw], np.int64)
+        words = [[] if c in special else [w.encode() for w in self.find_words(c)] for c in chunks]
+        raw = [w for ws in words for w in ws]
         data = np.frombuffer(b"".join(raw), np.uint8)
         last = np.zeros(len(data), bool)
-        last[np.cumsum(sizes)[sizes > 0] - 1] = True
+        last[np.cumsum([len(w) for w in raw], dtype=np.int64) - 1] = True
         symbols, alive = merge_words(np.where(last, self.vocabulary.last[data], self.vocabulary.inner[data]), last,
                                      self.vocabulary) if len(data) else (np.empty(0, np.int32), np.empty(0, bool))
         tokens = np.r_[0, np.cumsum(alive)]
+        sizes = np.array([sum(map(len, ws)) for ws in words], np.int64)
         ends = np.cumsum(sizes)
         starts, lengths = tokens[ends - sizes], tokens[ends] - tokens[ends - sizes]
         ids = symbols[alive]
-        named = [i for i, w in enumerate(words) if w in special]
+        named = [i for i, c in enumerate(chunks) if c in special]
         starts[named], lengths[named] = len(ids) + np.arange(len(named)), 1
-        return np.r_[ids, np.array([special[words[i]] for i in named], np.int32)].astype(np.int32), starts, lengths
+        return np.r_[ids, np.array([special[chunks[i]] for i in named], np.int32)].astype(np.int32), starts, lengths
 
 
 def decode(ids: pa.ListArray, names: pa.Array) -> pa.Array:
