@@ -90,6 +90,7 @@ def merge_words(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -
     symbols, alive = symbols.copy(), np.ones(n, bool)
     after = np.where(last, -1, np.arange(1, n + 1)).astype(np.int32)
     before = np.where(np.r_[True, last[:-1]], -1, np.arange(-1, n - 1)).astype(np.int32)
+    newest = np.full(n, -1, np.int32)  # the rank that made a symbol: its own list covers the pair to its right
     places: dict[int, list[np.ndarray]] = {}
     active: list[int] = []
 
@@ -112,7 +113,10 @@ def merge_words(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -
     while active:
         rank = heapq.heappop(active)
         lists = places.pop(rank)
-        at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+        at = lists[0]
+        if len(lists) > 1:
+            at = np.sort(np.concatenate(lists))
+            at = at[np.r_[True, at[1:] != at[:-1]]]
         at = at[alive[at] & (after[at] >= 0)]
         at = at[vocabulary.ranks(symbols[at], symbols[after[at]]) == rank]
         if len(at) > 1 and (after[at[:-1]] == at[1:]).any():
@@ -123,8 +127,10 @@ def merge_words(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -
         symbols[at], alive[gone], after[at] = vocabulary.merged[rank], False, after[gone]
         inner = at[after[at] >= 0]
         before[after[inner]] = inner
+        newest[at] = rank
         left = before[at]
-        add(np.unique(np.concatenate([left[left >= 0], inner])))
+        left = left[left >= 0]
+        add(np.concatenate([left[newest[left] != rank], inner]))
     return symbols, alive
 
 
