@@ -90,7 +90,7 @@ def merge_words(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -
     symbols, alive = symbols.copy(), np.ones(n, bool)
     after = np.where(last, -1, np.arange(1, n + 1)).astype(np.int32)
     before = np.where(np.r_[True, last[:-1]], -1, np.arange(-1, n - 1)).astype(np.int32)
-    newest = np.full(n, -1, np.int32)  # the rank that made a symbol: its own list covers the pair to its right
+    newest, step = np.zeros(n, np.int32), 0  # the step that made a symbol, which also covers the pair to its right
     places: dict[int, list[np.ndarray]] = {}
     active: list[int] = []
 
@@ -127,10 +127,11 @@ def merge_words(symbols: np.ndarray, last: np.ndarray, vocabulary: Vocabulary) -
         symbols[at], alive[gone], after[at] = vocabulary.merged[rank], False, after[gone]
         inner = at[after[at] >= 0]
         before[after[inner]] = inner
-        newest[at] = rank
+        step += 1
+        newest[at] = step
         left = before[at]
         left = left[left >= 0]
-        add(np.concatenate([left[newest[left] != rank], inner]))
+        add(np.concatenate([left[newest[left] != step], inner]))
     return symbols, alive
 
 
