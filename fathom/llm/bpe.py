@@ -50,9 +50,7 @@ def byte_letters() -> list[str]:
 class Vocabulary:
     """Merge table and patterns of a tokenizer file as arrays."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+    def __init__(self, spec: dict):
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: w for w, i in {**ids, **self.special}.items()}
@@ -202,11 +200,12 @@ def decode(ids: pa.ListArray, names: pa.Array) -> pa.Array:
 
 def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id``, ``ids`` (the text's tokens) and ``decoded`` (what they decode to)."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+    with open(vocabulary_path, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(json.load(file))
 
     def run(batches):
-        encoder = Encoder(shared.value)
-        names = pa.array(shared.value.names)
+        vocabulary = Vocabulary(shared.value)
+        encoder, names = Encoder(vocabulary), pa.array(vocabulary.names)
         for batch in batches:
             for part in by_size(batch):
                 at = 0
