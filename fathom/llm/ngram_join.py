@@ -40,10 +40,14 @@ from fathom.sources.tables import read_table
 
 #: Documents of one step from which on an n-gram is counted as common, and how many such n-grams are remembered.
 COMMON_IN_STEP, MAX_COMMON = 4, 100_000
+#: Text bytes whose n-grams are hashed at a time.
+STEP_BYTES = 3_000_000
 BITMAP_WORDS = 32
 FAN_OUT = 16
 #: Documents whose sets are compared in one task, and whose bitmaps are.
 SET_CHUNK, BITMAP_CHUNK = 256, 20_000
+#: Rows of groups that are searched with one tree.
+TREE_ROWS = 1_000
 #: Node pairs that are opened at a time.
 STRIP = 256
 
@@ -69,7 +73,8 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     out = []
     for lo, hi in zip(first[:-1].tolist(), first[1:].tolist()):
         if hi - lo >= n:
-            out.append(np.unique(rolled[lo:hi - n + 1]))
+            ordered = np.sort(rolled[lo:hi - n + 1])
+            out.append(ordered[np.r_[True, ordered[1:] != ordered[:-1]]])
         elif hi > lo:
             whole = np.full(1, hi - lo, np.uint64)
             for at in range(lo, hi):
@@ -168,7 +173,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
     """Per document its number of n-grams and two hashes of the set; and rows without an id for common n-grams."""
     def run(batches):
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, step_bytes=STEP_BYTES):
                 sets = ngram_sets(part.column("text"), n)
                 sums = [(len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mix(s)).view(np.int64)))
                         if len(s) else (0, 0, 0) for s in sets]
@@ -189,7 +194,7 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
     """``id`` and ``ngrams`` (the sorted hashes as bytes)."""
     def run(batches):
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, step_bytes=STEP_BYTES):
                 sets = [s.tobytes() for s in ngram_sets(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["id", "ngrams"])
 
@@ -202,7 +207,7 @@ def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: in
 
     def run(batches):
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, step_bytes=STEP_BYTES):
                 firsts = [_first_ngrams(s, shared.value, percent).view(np.int64) for s in ngram_sets(part.column("text"), n)]
                 offsets = np.cumsum([0] + [len(f) for f in firsts]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -249,7 +254,11 @@ def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                                     .where("low < high").select("key"), "open-keys"), ["key"])
-    rows, parts = _chunked(stored(rows, "open-groups"), BITMAP_CHUNK)
+    rows = stored(rows, "open-groups")
+    # Most groups are tiny, so one tree serves many of them; its bitmaps keep documents of different groups apart.
+    trees = max(1, rows.count() // TREE_ROWS)
+    rows = rows.withColumn("key", F.pmod(F.xxhash64("key"), F.lit(trees))).select("key", "id", "component").distinct()
+    rows, _ = _chunked(rows, BITMAP_CHUNK)
     # Every part meets every other part of its group once: the pair of parts names the task.
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     rows = rows.select("key", "id", "component", "part", other).select(

@@ -7,8 +7,9 @@ equal strings are brought together first:
 1. Of the short byte runs inside every ``length``-byte window, the one with the
    smallest hash is its anchor. Equal windows have equal anchors. Consecutive windows
    with one anchor form a slice.
-2. Only slices whose anchor also stands in another document go on. They are dealt out
-   by anchor.
+2. A window reaches at least ``CONTEXT`` bytes beyond its anchor on one side. Only slices
+   whose anchor also stands in another document with equal bytes on one side go on. They
+   are dealt out by anchor.
 3. Each of these buckets is indexed: from the Burrows-Wheeler transform of its slices,
    breadth-first backward extension finds the borders between suffixes whose common
    prefix has 0, 1, 2, … bytes. It stops at ``length``: suffixes without a border
@@ -39,6 +40,7 @@ from fathom.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 20
+CONTEXT = (LENGTH - ANCHOR) // 2
 STEP_BYTES = 4_000_000
 #: Text bytes for which there is one bucket, and the fewest buckets.
 BUCKET_BYTES, MIN_BUCKETS = 8_000_000, 64
@@ -47,7 +49,8 @@ PLACE_BITS = 30
 
 
 class Slices(NamedTuple):
-    """Runs of windows with one anchor: its hash, the row of the text, the first window and their number."""
+    """Runs of windows with one anchor: its hash, the row of the text, the first window and their number;
+    and hashes of the anchor with the bytes to its left and to its right."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -55,6 +58,8 @@ class Slices(NamedTuple):
     row: np.ndarray
     start: np.ndarray
     windows: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
 
 def find_slices(texts: list[bytes], length: int = LENGTH) -> Slices:
@@ -63,7 +68,7 @@ def find_slices(texts: list[bytes], length: int = LENGTH) -> Slices:
     n = len(data) - length + 1
     if n <= 0:
         empty = np.empty(0, np.int64)
-        return Slices(data, offsets, empty.astype(np.uint64), empty, empty, empty)
+        return Slices(data, offsets, empty.astype(np.uint64), empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64))
     hashes = stretch_hashes(data, np.arange(len(data) - ANCHOR + 1), ANCHOR)
     least = (hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(hashes), dtype=np.uint64)
     span, width = 1, length - ANCHOR + 1
@@ -78,7 +83,11 @@ def find_slices(texts: list[bytes], length: int = LENGTH) -> Slices:
     starts = np.flatnonzero(whole & np.r_[True, (anchor[1:] != anchor[:-1]) | ~whole[:-1]])
     ends = np.flatnonzero(whole & np.r_[(anchor[1:] != anchor[:-1]) | ~whole[1:], True]) + 1
     row = np.searchsorted(offsets, starts, side="right") - 1
-    return Slices(data, offsets, hashes[anchor[starts]], row, starts - offsets[row], ends - starts)
+    at = anchor[starts]
+    # Where a text ends too early for a whole context, the hash also takes in a neighbour; no window relies on that side.
+    left = stretch_hashes(data, np.maximum(at - CONTEXT, 0), CONTEXT + ANCHOR)
+    right = stretch_hashes(data, np.minimum(at, len(data) - CONTEXT - ANCHOR), CONTEXT + ANCHOR)
+    return Slices(data, offsets, hashes[at], row, starts - offsets[row], ends - starts, left, right)
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,66 +191,62 @@ def _packed(name_values: dict[str, np.ndarray], bucket: np.ndarray, buckets: int
         yield int(b), {k: v[chosen].tobytes() for k, v in name_values.items()}
 
 
+def _in_several(key: np.ndarray, ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which entries have a key that several ids have, or one id of which it is known."""
+    if not len(key):
+        return np.empty(0, bool)
+    order = np.argsort(key)
+    at = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
+    sorted_ids = ids[order]
+    several = (np.minimum.reduceat(sorted_ids, at) != np.maximum.reduceat(sorted_ids, at)) | np.logical_or.reduceat(known[order], at)
+    out = np.empty(len(key), bool)
+    out[order] = np.repeat(several, np.diff(np.r_[at, len(key)]))
+    return out
+
+
 def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``id`` and ``starts``: the slices of each document whose anchor another document has too."""
+    """``id`` and ``starts``: the slices of each document whose anchor another document has in equal surroundings."""
+    schema = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("left", pa.binary()), ("right", pa.binary()),
+                        ("starts", pa.binary())])
+
     def emit(batches):
         for batch in batches:
             for part in by_size(batch, step_bytes=STEP_BYTES):
                 found = find_slices(_bytes(part.column("text")))
-                ids = part.column("id").to_numpy()[found.row]
-                rows = []
-                if len(ids):
-                    order = np.lexsort((ids, found.key))
-                    at = np.flatnonzero(np.r_[True, np.diff(found.key[order]) != 0])
-                    ends = np.r_[at[1:], len(ids)]
-                    several = ids[order[ends - 1]] != ids[order[at]]
-                    # What two documents of a step share is settled; one of them still speaks for it to other steps.
-                    known = order[np.repeat(several, ends - at)]
-                    rows += [(b, True, v["ids"], b"", v["starts"]) for b, v in _packed(
-                        {"ids": ids[known], "starts": found.start[known].astype(np.int32)}, ids[known] % buckets, buckets)]
-                    speaker = order[at]
-                    rows += [(b, False, v["ids"], v["keys"], v["starts"]) for b, v in _packed(
-                        {"ids": ids[speaker], "keys": (found.key[speaker] >> np.uint64(24)).astype(np.uint64),
-                         "starts": np.where(several, -1, found.start[speaker]).astype(np.int32)},
-                        _bucket(found.key[speaker], buckets), buckets)]
+                ids, starts = part.column("id").to_numpy()[found.row], found.start.astype(np.int32)
+                nobody = np.zeros(len(ids), bool)
+                known = _in_several(found.left, ids, nobody) | _in_several(found.right, ids, nobody)
+                # What two documents of a step share is settled; one of them still speaks for it to other steps.
+                rows = [(b, v["ids"], b"", b"", v["starts"]) for b, v in _packed(
+                    {"ids": ids[known], "starts": starts[known]}, ids[known] % buckets, buckets)]
+                speaks = np.zeros(len(ids), bool)
+                speaks[np.unique(found.left, return_index=True)[1]] = True
+                speaks[np.unique(found.right, return_index=True)[1]] = True
+                short = lambda hashes: (hashes[speaks] >> np.uint64(32)).astype(np.uint32)
+                rows += [(b, v["ids"], v["left"], v["right"], v["starts"]) for b, v in _packed(
+                    {"ids": ids[speaks], "left": short(found.left), "right": short(found.right),
+                     "starts": np.where(known, -1, starts)[speaks].astype(np.int32)}, _bucket(found.key[speaks], buckets), buckets)]
                 if rows:
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
 
-    schema = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("ids", pa.binary()), ("keys", pa.binary()),
-                        ("starts", pa.binary())])
-
-    def by_document(ids, starts):
+    def settle(key, group):
+        columns = {name: group.column(name).to_pylist() for name in ("ids", "left", "right", "starts")}
+        asks = [bool(x) for x in columns["left"]]
+        gather = lambda name, kind, asked: np.concatenate([np.empty(0, kind)] + [
+            np.frombuffer(x, kind) for x, a in zip(columns[name], asks) if a == asked])
+        ids, starts = gather("ids", np.int64, True), gather("starts", np.int32, True)
+        known = starts < 0
+        chosen = ~known & (_in_several(gather("left", np.uint32, True), ids, known) |
+                           _in_several(gather("right", np.uint32, True), ids, known))
+        ids = np.r_[ids[chosen], gather("ids", np.int64, False)]
+        starts = np.r_[starts[chosen], gather("starts", np.int32, False)]
         order = np.argsort(ids, kind="stable")
         ids, starts = ids[order], starts[order]
         cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, np.int64)
         return pa.table({"id": pa.array(ids[cuts], pa.int64()),
-                         "starts": pa.ListArray.from_arrays(np.r_[cuts, len(ids)].astype(np.int32), starts.astype(np.int32))})
+                         "starts": pa.ListArray.from_arrays(np.r_[cuts, len(ids)].astype(np.int32), starts)})
 
-    def settle(key, group):
-        ids, keys, starts, known_ids, known_starts = [], [], [], [], []
-        for row in group.select(["settled", "ids", "keys", "starts"]).to_pylist():
-            i, s = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["starts"], np.int32)
-            if row["settled"]:
-                known_ids.append(i)
-                known_starts.append(s)
-            else:
-                ids.append(i)
-                keys.append(np.frombuffer(row["keys"], np.uint64))
-                starts.append(s)
-        if ids:
-            i, k, s = map(np.concatenate, (ids, keys, starts))
-            order = np.lexsort((i, k))
-            i, k, s = i[order], k[order], s[order]
-            new = np.r_[True, k[1:] != k[:-1]]
-            at = np.flatnonzero(new)
-            # A place of -1 speaks for two documents at least.
-            several = (i[np.r_[at[1:] - 1, len(k) - 1]] != i[at]) | (np.minimum.reduceat(s, at) < 0)
-            chosen = several[np.cumsum(new) - 1] & (s >= 0)
-            known_ids.append(i[chosen])
-            known_starts.append(s[chosen])
-        return by_document(np.concatenate(known_ids), np.concatenate(known_starts))
-
-    return docs.mapInArrow(emit, "bucket int, settled boolean, ids binary, keys binary, starts binary") \
+    return docs.mapInArrow(emit, "bucket int, ids binary, left binary, right binary, starts binary") \
         .groupBy("bucket").applyInArrow(settle, "id long, starts array<int>")
 
 
