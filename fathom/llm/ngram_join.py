@@ -255,14 +255,15 @@ def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                                     .where("low < high").select("key"), "open-keys"), ["key"])
     rows = stored(rows, "open-groups")
-    # Most groups are tiny, so one tree serves many of them; its bitmaps keep documents of different groups apart.
+    # Most groups are tiny, so one tree serves many of them; what it pairs must share an n-gram of its own.
     trees = max(1, rows.count() // TREE_ROWS)
-    rows = rows.withColumn("key", F.pmod(F.xxhash64("key"), F.lit(trees))).select("key", "id", "component").distinct()
+    rows = rows.withColumnRenamed("key", "ngram").groupBy(F.pmod(F.xxhash64("ngram"), F.lit(trees)).alias("key"), "id", "component") \
+        .agg(F.collect_set("ngram").alias("ngrams"))
     rows, _ = _chunked(rows, BITMAP_CHUNK)
     # Every part meets every other part of its group once: the pair of parts names the task.
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    rows = rows.select("key", "id", "component", "part", other).select(
-        "key", "id", "component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    rows = rows.select("key", "id", "component", "ngrams", "part", other).select(
+        "key", "id", "component", "ngrams", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
 
     def sign(batches):
         for batch in batches:
@@ -273,8 +274,10 @@ def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def run(key, group):
         ids = group.column("id").to_numpy()
         bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
-        pairs = [ids[p] for p in tree_pairs(bits, group.column("n").to_numpy(), group.column("component").to_numpy(), percent)]
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *pairs])
+        ngrams = [set(x) for x in group.column("ngrams").to_pylist()]
+        found = tree_pairs(bits, group.column("n").to_numpy(), group.column("component").to_numpy(), percent)
+        pairs = ids[np.array([(i, j) for p in found for i, j in p.tolist() if not ngrams[i].isdisjoint(ngrams[j])],
+                             np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(pairs.max(axis=1) if len(pairs) else [], pa.int64()),
                          "b": pa.array(pairs.min(axis=1) if len(pairs) else [], pa.int64())})
 

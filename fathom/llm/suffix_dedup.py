@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,25 +154,22 @@ def shared_prefix_borders(text: np.ndarray, order: np.ndarray, length: int) -> n
     return border[:n]
 
 
-def owners(slices: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each slice and each of its windows, the smallest id whose slices hold the same bytes."""
-    text = np.frombuffer(b"\0".join(slices) + b"\0", np.uint8)
-    sizes = np.array([len(s) + 1 for s in slices])
-    ends = np.cumsum(sizes) - 1
-    # NUL ends a slice. Inside one, it is written as a byte that UTF-8 never uses.
-    text = np.where(text == 0, np.uint8(255), text)
-    text[ends] = 0
+def _stretches(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places start … start + size - 1 of all stretches, one after the other."""
+    ends = np.cumsum(size)
+    return np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def owners(text: np.ndarray, ends: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """For each place of ``text``, slices that end in NUL at ``ends``, the smallest id whose slices hold the same next bytes."""
     order = sort_suffixes(text, length)
-    border = shared_prefix_borders(text, order, length)
-    holder = np.repeat(ids, sizes)[order]
-    left = np.repeat(ends, sizes) - np.arange(len(text))
-    usable = (left >= length)[order]
-    holder = np.where(usable, holder, np.iinfo(np.int64).max)
-    at = np.flatnonzero(border)
-    least = np.repeat(np.minimum.reduceat(holder, at), np.diff(np.r_[at, len(text)]))
+    at = np.flatnonzero(shared_prefix_borders(text, order, length))
+    sizes = np.diff(np.r_[-1, ends])
+    whole = np.repeat(ends, sizes) - np.arange(len(text)) >= length
+    holder = np.where(whole, np.repeat(ids, sizes), np.iinfo(np.int64).max)[order]
     found = np.empty(len(text), np.int64)
-    found[order] = least
-    return [found[e - n + 1:e - length + 1] for e, n in zip(ends.tolist(), sizes.tolist())]
+    found[order] = np.repeat(np.minimum.reduceat(holder, at), np.diff(np.r_[at, len(text)]))
+    return found
 
 
 def _bytes(texts: pa.Array) -> list[bytes]:
@@ -266,37 +264,46 @@ def _covered(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFrame:
                     starts = np.unique(np.concatenate([np.asarray(x, np.int64) for x in lists]))
                     chosen.append(first[row] + np.searchsorted(mine, starts))
                 chosen = np.concatenate(chosen)
-                raw, begins = found.data.tobytes(), found.offsets[found.row] + found.start
-                holder: dict[bytes, int] = {}
-                rows: dict[str, list] = {name: [] for name in schema.names}
-                # Rows in the order of ids: the first document with a slice keeps it, later ones lose it here and now.
-                for i in chosen[np.argsort(ids[found.row[chosen]], kind="stable")].tolist():
-                    size = int(found.windows[i]) + LENGTH - 1
-                    piece, doc = raw[begins[i]:begins[i] + size], int(ids[found.row[i]])
-                    lost = holder.setdefault(piece, doc) != doc
-                    rows["bucket"].append(-1 if lost else int(found.key[i] % np.uint64(buckets)))
-                    rows["id"].append(doc)
-                    rows["at"].append(int(found.start[i]))
-                    rows["slice"].append(None if lost else piece)
-                    rows["size"].append(size)
-                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+                size, doc = found.windows[chosen] + LENGTH - 1, ids[found.row[chosen]]
+                begin = found.offsets[found.row[chosen]] + found.start[chosen]
+                # The first document of a step with a slice keeps it; the others lose it here and now.
+                same = stretch_hashes(found.data, begin, size)
+                order = np.lexsort((doc, same))
+                at = np.flatnonzero(np.r_[True, np.diff(same[order]) != 0][:len(order)])
+                lost = np.empty(len(order), bool)
+                lost[order] = doc[order] != np.repeat(doc[order][at], np.diff(np.r_[at, len(order)]))
+                sent = np.where(lost, 0, size)
+                pieces = pa.Array.from_buffers(pa.binary(), len(sent), [
+                    None, pa.py_buffer(np.r_[0, np.cumsum(sent)].astype(np.int32)), pa.py_buffer(found.data[_stretches(begin, sent)])])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(lost, -1, _bucket(found.key[chosen], buckets)).astype(np.int32)), pa.array(doc),
+                     pa.array(found.start[chosen].astype(np.int32)), pieces, pa.array(size.astype(np.int32))], schema=schema)
 
     def index(key, group):
-        rows = sorted(zip(group.column("id").to_pylist(), group.column("at").to_pylist(), group.column("slice").to_pylist()))
-        out = {"id": [], "at": [], "size": []}
-        first: dict[bytes, int] = {}
-        for i, _, s in rows:
-            first.setdefault(s, i)
-        least = dict(zip(first, owners(list(first), np.fromiter(first.values(), np.int64, len(first)), LENGTH)))
-        for i, at, s in rows:
-            lost = np.r_[False, least[s] < i, False]
-            edges = np.flatnonzero(lost[1:] != lost[:-1])
-            for lo, hi in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                out["id"].append(i)
-                out["at"].append(at + lo)
-                out["size"].append(hi - lo + LENGTH - 1)
-        return pa.table({"id": pa.array(out["id"], pa.int64()), "at": pa.array(out["at"], pa.int32()),
-                         "size": pa.array(out["size"], pa.int32())})
+        ids, at = group.column("id").to_numpy(), group.column("at").to_numpy()
+        coded = group.column("slice").combine_chunks().dictionary_encode()
+        code, pieces = coded.indices.to_numpy(), coded.dictionary
+        first = np.full(len(pieces), np.iinfo(np.int64).max)
+        np.minimum.at(first, code, ids)
+        # NUL ends a slice. Inside one, it is written as a byte that UTF-8 never uses.
+        sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes + 1) - 1
+        text = np.zeros(ends[-1] + 1, np.uint8)
+        raw = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+        text[_stretches(ends - sizes, sizes)] = np.where(raw == 0, np.uint8(255), raw)
+        least = owners(text, ends, first, LENGTH)
+        # All windows of all rows in one array: runs of lost windows are the result.
+        windows = sizes[code] - LENGTH + 1
+        lost = least[_stretches((ends - sizes)[code], windows)] < np.repeat(ids, windows)
+        begins = np.cumsum(windows) - windows
+        edge = np.zeros(len(lost) + 1, bool)
+        edge[begins] = edge[-1] = True
+        before = np.r_[False, lost[:-1]]
+        start = np.flatnonzero(lost & (~before | edge[:-1]))
+        stop = np.flatnonzero(lost & (~np.r_[lost[1:], False] | edge[1:])) + 1
+        row = np.searchsorted(begins, start, side="right") - 1
+        return pa.table({"id": pa.array(ids[row]), "at": pa.array((at[row] + start - begins[row]).astype(np.int32)),
+                         "size": pa.array((stop - start + LENGTH - 1).astype(np.int32))})
 
     rows = stored(docs.join(anchors.groupBy("id").agg(F.collect_list("starts").alias("starts")), "id")
                   .mapInArrow(cut, "bucket int, id long, at int, slice binary, size int"), "shared-slices")
