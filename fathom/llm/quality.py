@@ -28,9 +28,9 @@ from fathom.sources.tables import read_table
 
 MAX_TRAINING = 8_000
 FEATURES = 1024
-#: Assumed share of good documents that a heuristic condemns. The assumption weighs as much as all documents together;
-#: without it, estimation may take a few heuristics that go together for the only kind of bad text.
-FALSE_ALARMS = 0.002
+#: Assumed share of good documents that a heuristic condemns. The assumption weighs ten times as much as all documents
+#: together: most junk alarms one heuristic only, and without it the others would outvote that one.
+FALSE_ALARMS, ASSUMED_WEIGHT = 0.002, 10
 GOOD, BAD, NOTHING = "g", "b", "-"
 
 #: Heuristic: (measure, bad from, good up to). Between the two it doesn't vote.
@@ -102,7 +102,7 @@ def estimate_accuracies(counts: dict[str, int], steps: int = 100) -> tuple[np.nd
     for _ in range(steps):
         weight = np.stack([n * good, n * (1 - good)])
         cast = np.einsum("cp,pjv->cjv", weight, votes)
-        assumed = n.sum() * np.array([[[1 - FALSE_ALARMS, FALSE_ALARMS]], [[0, 0]]]) + 0.1
+        assumed = ASSUMED_WEIGHT * n.sum() * np.array([[[1 - FALSE_ALARMS, FALSE_ALARMS]], [[0, 0]]]) + 0.1
         chances = (cast + assumed) / (cast + assumed).sum(axis=2, keepdims=True)
         prior = (weight.sum(axis=1) + 1) / (n.sum() + 2)
         logs = np.log(prior) + np.einsum("pjv,cjv->pc", votes, np.log(chances))
