@@ -36,7 +36,9 @@ from fathom.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Tokens after which a finished part of a step is passed on.
-PART_TOKENS = 2_000_000
+PART_TOKENS = 1_000_000
+#: Text bytes whose words share an index. Common words are encoded once per step, so steps are long.
+STEP_BYTES = 8_000_000
 
 
 def byte_letters() -> list[str]:
@@ -207,7 +209,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         vocabulary = Vocabulary(shared.value)
         encoder, names = Encoder(vocabulary), pa.array(vocabulary.names)
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, step_bytes=STEP_BYTES):
                 at = 0
                 for ids in encoder.encode(part.column("text").to_pylist()):
                     yield pa.RecordBatch.from_arrays([part.column("doc_id").slice(at, len(ids)), ids, decode(ids, names)],

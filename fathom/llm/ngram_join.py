@@ -250,7 +250,18 @@ def _link_families(keys: DataFrame, sets: DataFrame, members: DataFrame, percent
     return members
 
 
-def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _signatures(sets: DataFrame) -> DataFrame:
+    """Size and bitmap of each set."""
+    def sign(batches):
+        for batch in batches:
+            found = [np.frombuffer(b, np.uint64) for b in batch.column("ngrams").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in found], pa.int64()),
+                                              pa.array([bitmap(s).tobytes() for s in found], pa.binary())], ["id", "n", "bits"])
+
+    return stored(sets.mapInArrow(sign, "id long, n long, bits binary"), "signatures")
+
+
+def _search(rows: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                                     .where("low < high").select("key"), "open-keys"), ["key"])
@@ -265,12 +276,6 @@ def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rows = rows.select("key", "id", "component", "ngrams", "part", other).select(
         "key", "id", "component", "ngrams", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
 
-    def sign(batches):
-        for batch in batches:
-            found = [np.frombuffer(b, np.uint64) for b in batch.column("ngrams").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in found], pa.int64()),
-                                              pa.array([bitmap(s).tobytes() for s in found], pa.binary())], ["id", "n", "bits"])
-
     def run(key, group):
         ids = group.column("id").to_numpy()
         bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
@@ -287,8 +292,10 @@ def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                   for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), pa.array(ok, pa.bool_())) for c in "ab"], ["a", "b"])
 
-    signed = sets.join(rows.select("id").distinct(), "id", "left_semi").mapInArrow(sign, "id long, n long, bits binary")
-    pairs = stored(rows.join(signed, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
+    pairs = stored(rows.join(signatures, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
+    # Few sets are compared, so only these travel.
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    sets = stored(lookup_join(sets, named, ["id"]), "paired-sets")
     x, y = (sets.select(F.col("id").alias(side), F.col("ngrams").alias(name)) for side, name in (("a", "x"), ("b", "y")))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "ngram-links")
 
@@ -305,14 +312,15 @@ def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
     sets = stored(_set_rows(lookup_join(docs.select("doc_id", "text"), active.withColumnRenamed("id", "doc_id"), ["doc_id"]), n)
                   .dropDuplicates(["id"]), "ngram-sets")
     members = _link_families(keys, sets, active.select("id", F.col("id").alias("component")), percent)
+    signatures = _signatures(sets)
     while True:
         inside = stored(keys.join(members, "id"), "keys-inside")
         speakers = inside.groupBy("key", "component").agg(F.min_by("id", F.xxhash64("id", "key")).alias("id"))
-        links = _search(speakers, sets, percent)
+        links = _search(speakers, sets, signatures, percent)
         if links.isEmpty():
             break
         members = merge_components(members, links)
-    members = merge_components(members, _search(inside, sets, percent))
+    members = merge_components(members, _search(inside, sets, signatures, percent))
     found = lookup_join(sums, equal, ["n", "one", "two"], "left")
     return lookup_join(found.withColumnRenamed("id", "doc_id"), members.withColumnRenamed("id", "first"), ["first"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
