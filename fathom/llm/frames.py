@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fathom.session import new_run_dir
 
-#: Rows up to which a lookup table is sent to every executor.
-BROADCAST_ROWS = 50_000
+#: Rows up to which a lookup table is sent to every executor. Lookups hold a few numbers a row: at most some 10 MB.
+BROADCAST_ROWS = 250_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

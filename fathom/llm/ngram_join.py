@@ -18,13 +18,13 @@ least ``percent``. The result is exact; only links that tell nothing new are ski
 
 Defined cases: NULL texts and texts without words have an empty set and are linked with
 nothing; a text with fewer words than an n-gram has one n-gram, all its words. Rows that
-repeat an id count as one document with the text of any of them; rows without an id are
-left out. Other columns are ignored.
+repeat an id count as one document, which any of their texts may link; rows without an
+id are left out. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -229,7 +229,7 @@ def _chunked(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
     return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")), most
 
 
-def _link_families(keys: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], members: DataFrame, percent: int) -> DataFrame:
     """Link documents within one group each, again and again by one member of each component, until no group is split."""
     own = stored(keys.groupBy("id").agg(F.min("key").alias("key")), "own-keys")
 
@@ -242,8 +242,11 @@ def _link_families(keys: DataFrame, sets: DataFrame, members: DataFrame, percent
     parts = 2
     while parts > 1:
         speakers = own.join(members, "id").groupBy("key", "component").agg(F.min("id").alias("id"))
-        speakers, parts = _chunked(stored(speakers, "speakers"), SET_CHUNK)
-        links = speakers.select("id", "key", "part").join(sets, "id").groupBy("key", "part").applyInArrow(run, "a long, b long")
+        speakers = stored(speakers, "speakers")
+        groups = stored(speakers.groupBy("key").count().where("count > 1").select("key"), "speaking-groups")
+        speakers, parts = _chunked(lookup_join(speakers, groups, ["key"]), SET_CHUNK)
+        speakers = stored(speakers.select("id", "key", "part"), "family-members")
+        links = lookup_join(sets_of(speakers.select("id")), speakers, ["id"]).groupBy("key", "part").applyInArrow(run, "a long, b long")
         before, members = members, merge_components(members, stored(links, "family-links"))
         if members is before:
             break
@@ -261,7 +264,7 @@ def _signatures(sets: DataFrame) -> DataFrame:
     return stored(sets.mapInArrow(sign, "id long, n long, bits binary"), "signatures")
 
 
-def _search(rows: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                                     .where("low < high").select("key"), "open-keys"), ["key"])
@@ -295,7 +298,7 @@ def _search(rows: DataFrame, sets: DataFrame, signatures: DataFrame, percent: in
     pairs = stored(rows.join(signatures, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
     # Few sets are compared, so only these travel.
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    sets = stored(lookup_join(sets, named, ["id"]), "paired-sets")
+    sets = stored(sets_of(named), "paired-sets")
     x, y = (sets.select(F.col("id").alias(side), F.col("ngrams").alias(name)) for side, name in (("a", "x"), ("b", "y")))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "ngram-links")
 
@@ -309,18 +312,21 @@ def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
     equal = stored(sums.where("n > 0").groupBy("n", "one", "two").agg(F.min("id").alias("first")), "equal-sets")
     keys = _shared_ngrams(docs, equal.select(F.col("first").alias("id")), common, n, percent)
     active = stored(keys.select("id").distinct(), "active")
-    sets = stored(_set_rows(lookup_join(docs.select("doc_id", "text"), active.withColumnRenamed("id", "doc_id"), ["doc_id"]), n)
-                  .dropDuplicates(["id"]), "ngram-sets")
-    members = _link_families(keys, sets, active.select("id", F.col("id").alias("component")), percent)
-    signatures = _signatures(sets)
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Sets take more room than texts, so they are made anew for the few documents that are compared."""
+        return _set_rows(lookup_join(docs.select("doc_id", "text"), ids.withColumnRenamed("id", "doc_id"), ["doc_id"]), n)
+
+    members = _link_families(keys, sets_of, active.select("id", F.col("id").alias("component")), percent)
+    signatures = _signatures(sets_of(active))
     while True:
         inside = stored(keys.join(members, "id"), "keys-inside")
         speakers = inside.groupBy("key", "component").agg(F.min_by("id", F.xxhash64("id", "key")).alias("id"))
-        links = _search(speakers, sets, signatures, percent)
+        links = _search(speakers, sets_of, signatures, percent)
         if links.isEmpty():
             break
         members = merge_components(members, links)
-    members = merge_components(members, _search(inside, sets, signatures, percent))
+    members = merge_components(members, _search(inside, sets_of, signatures, percent))
     found = lookup_join(sums, equal, ["n", "one", "two"], "left")
     return lookup_join(found.withColumnRenamed("id", "doc_id"), members.withColumnRenamed("id", "first"), ["first"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
