@@ -36,9 +36,9 @@ from fathom.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Tokens after which a finished part of a step is passed on.
-PART_TOKENS = 1_000_000
+PART_TOKENS = 500_000
 #: Text bytes whose words share an index. Common words are encoded once per step, so steps are long.
-STEP_BYTES = 8_000_000
+STEP_BYTES = 4_000_000
 
 
 def byte_letters() -> list[str]:
