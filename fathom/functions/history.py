@@ -81,6 +81,7 @@ def pearson_pairs(a: Sequence, b: Sequence, min_pairs: int = 2, eps: float = EPS
     n = _sum([m.cast("int") for m in both])
     sa = _sum([F.when(m, x).otherwise(0.0) for m, x in zip(both, a)])
     sb = _sum([F.when(m, y).otherwise(0.0) for m, y in zip(both, b)])
+    n = F.nullif(n, F.lit(0))  # without a pair every moment is NULL and the result 0
     ma, mb = sa / n, sb / n
     cov = _sum([F.when(m, (x - ma) * (y - mb)).otherwise(0.0) for m, x, y in zip(both, a, b)]) / n
     va = _sum([F.when(m, (x - ma) ** 2).otherwise(0.0) for m, x in zip(both, a)]) / n
@@ -107,9 +108,9 @@ def with_pearson_pairs(df, a: Sequence[str], b: Sequence[str], out: str, min_pai
     def dev(c, m):
         return F.coalesce(F.col(c) - F.col(m), F.lit(0.0))
 
-    cov = _sum([dev(x, "_pma") * dev(y, "_pmb") for x, y in zip(pa, pb)]) / F.col("_pn")
-    va = _sum([dev(x, "_pma") ** 2 for x in pa]) / F.col("_pn")
-    vb = _sum([dev(y, "_pmb") ** 2 for y in pb]) / F.col("_pn")
+    cov = _sum([dev(x, "_pma") * dev(y, "_pmb") for x, y in zip(pa, pb)]) / F.nullif("_pn", F.lit(0))
+    va = _sum([dev(x, "_pma") ** 2 for x in pa]) / F.nullif("_pn", F.lit(0))
+    vb = _sum([dev(y, "_pmb") ** 2 for y in pb]) / F.nullif("_pn", F.lit(0))
     stage3 = stage2.select(*keep, "_pn", cov.alias("_pc"), va.alias("_pva"), vb.alias("_pvb"))
     denom = F.sqrt("_pva") * F.sqrt("_pvb")
     corr = F.when((F.col("_pn") >= min_pairs) & (denom >= eps), F.col("_pc") / denom).otherwise(F.lit(0.0))

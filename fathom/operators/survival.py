@@ -190,7 +190,7 @@ def cox_fit(df: DataFrame, duration: str, event: str, features, max_iter: int =
         info = np.zeros((p, p))
         for a, b in pairs:
             info[a, b] = info[b, a] = agg[f"h{a}_{b}"]
-        step = np.linalg.solve(info, grad)
+        step = np.linalg.lstsq(info, grad, rcond=None)[0]  # a constant covariate gets no weight
         beta = beta + step
         ll = agg["ll"]
         if np.max(np.abs(step)) < tol or (prev_ll is not None and abs(ll - prev_ll) < tol * (1 + abs(ll))):

@@ -40,7 +40,8 @@ def distinct_records(records: DataFrame, cols) -> DataFrame:
     Rows equal in every field are kept once. The hash covers all fields of
     ``records``; the id and file name travel as part of the key.
     """
-    fingerprint = F.xxhash64(*[F.col(c) for c in records.columns]).alias("_row_hash")
+    # A hash skips NULLs, so each field also says whether it is one.
+    fingerprint = F.xxhash64(*[x for c in records.columns for x in (F.col(c), F.col(c).isNull())]).alias("_row_hash")
     keep = list(dict.fromkeys(["global_event_id", "source_file", *cols]))
     narrow = records.select(*keep, fingerprint)
     return narrow.dropDuplicates(["global_event_id", "source_file", "_row_hash"]).drop("_row_hash")

@@ -161,7 +161,7 @@ FROM c WHERE roll IS NOT NULL GROUP BY 1, 2
 def _crossover_frame(closes: DataFrame, pairs, out_fmt="signal_{s}_{l}") -> DataFrame:
     """r (0 on the first day) and one crossover signal column per (short, long) pair."""
     w = ordered(KEY, TS)
-    df = closes.withColumn("r", F.coalesce(F.col("close") / F.lag("close").over(w) - 1.0, F.lit(0.0)))
+    df = closes.withColumn("r", F.coalesce(F.try_divide("close", F.lag("close").over(w)) - 1.0, F.lit(0.0)))
     for s, l_ in pairs:
         df = bt.add_ma_signal(df, KEY, TS, "close", s, l_, out=out_fmt.format(s=s, l=l_))
     return df
@@ -624,7 +624,7 @@ def chronological_splits(spark: SparkSession, data_dir: str, folds: int = 5, tra
         F.min(F.when(F.col("role") == "test", F.col(TS))).alias("first_test_date"),
         F.sum(F.when(F.col("role") == "train", F.col("up"))).alias("_up_train"),
         F.sum(F.when(F.col("role") == "test", F.col("up"))).alias("_up_test"))
-    majority = F.when(F.col("_up_train") * 2 >= F.col("n_train"), 1).otherwise(0)
+    majority = F.when(F.coalesce("_up_train", F.lit(0)) * 2 >= F.col("n_train"), 1).otherwise(0)
     hits = F.when(majority == 1, F.col("_up_test")).otherwise(F.col("n_test") - F.col("_up_test"))
     return (agg.where(F.col("n_test") > 0)
                .select(KEY, F.col("fold").cast("int").alias("fold"), "n_train", "n_test", "first_test_date",
@@ -666,7 +666,7 @@ def lab_prediction_backtest(spark: SparkSession, data_dir: str, n_lags: int = 5,
     df = simple_returns(spark, data_dir)
     w = ordered(KEY, TS)
     feats = [f"f{k}" for k in range(1, n_lags + 1)]
-    df = df.withColumns({f"f{k}": F.lag("r", k - 1).over(w) for k in range(1, n_lags + 1)})
+    df = df.withColumns({f"f{k}": F.lag("r", k).over(w) for k in range(1, n_lags + 1)})
     df = df.withColumn("label", F.lead("r", 1).over(w))
     complete = F.col("label").isNotNull()
     for f in feats:

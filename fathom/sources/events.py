@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,7 +109,9 @@ def existing_days(spark: SparkSession, landing: str) -> DataFrame | None:
     """
     try:
         stored = spark.read.parquet(landing)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     days = [r[0] for r in stored.select(F.to_date("file_day")).distinct().collect()]
     if not days:
@@ -160,16 +164,17 @@ def _unzip_lines(batches):
     for pdf in batches:
         paths, lines = [], []
         for path, content in zip(pdf["path"], pdf["content"]):
+            found = []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for member in zf.namelist():
                         text = zf.read(member).decode("utf-8", errors="replace")
-                        for line in text.splitlines():
-                            if line:
-                                paths.append(path)
-                                lines.append(line)
-            except (zipfile.BadZipFile, OSError, ValueError):
-                continue
+                        # Only line feeds end a record: fields may hold other separators, such as U+2028.
+                        found += [line for line in (x.removesuffix("\r") for x in text.split("\n")) if line]
+            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError):
+                continue  # a damaged file adds no rows, not even those read so far
+            paths += [path] * len(found)
+            lines += found
         yield pd.DataFrame({"path": paths, "line": lines})
 
 
