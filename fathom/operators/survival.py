@@ -6,25 +6,22 @@ time order (``fathom.operators.ordered.running_totals``), computed on counts
 per distinct time, so no task ever holds a whole cohort.
 
 Concordance counts, for every patient i with an event, the patients j that
-outlive i (and, in Harrell's form, those censored at the same time), split
-by whether j's risk is lower, equal or higher. A naive count compares all
-pairs. Here durations and risks are cut into range buckets: pairs in
-different duration and risk buckets are counted from a grid of bucket
-counts with two running sums, and only pairs sharing a duration bucket, or
-sharing a risk bucket, are compared row by row. With B buckets that is about
-2·n²/B comparisons instead of n², spread over B groups.
+outlive i (or are censored at the same time), split by whether j's risk is
+lower, equal or higher. A naive count compares all pairs. Here risks are
+replaced by their ranks, and two ranks are compared at the highest binary
+digit in which they differ: at each digit, the patients that share all higher
+digits form a group, and a running total in falling duration counts those
+with digit 0 before each event with digit 1. That is n·log n rows in all,
+however many durations or risks are tied.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.safe import attach_row
-
 from fathom.operators.ordered import running_totals
 
 
@@ -43,113 +40,72 @@ def kaplan_meier(df: DataFrame, keys, duration: str, event: str) -> DataFrame:
     per_t = per_t.withColumn("_neg_t", -F.col("t"))
     risk = running_totals(per_t, keys, "_neg_t", {"at_risk": "_n"})
     curve = risk.where(F.col("events") > 0).select(*keys, "t", F.col("cum_at_risk").alias("at_risk"), "events")
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("t") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    return curve.withColumn("survival", F.product(F.lit(1.0) - F.col("events") / F.col("at_risk")).over(w))
-
-
-def _edges(df: DataFrame, keys, col: str, buckets: int, name: str) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    if keys:
-        return df.groupBy(*keys).agg(F.percentile_approx(col, probs, 10000).alias(name))
-    return df.agg(F.percentile_approx(col, probs, 10000).alias(name))
+    # Nobody is left after a time at which all at risk have an event: ln 0 is the last term.
+    term = F.when(F.col("events") < F.col("at_risk"), F.log1p(-F.col("events") / F.col("at_risk"))) \
+        .otherwise(F.lit(float("-inf")))
+    product = running_totals(curve.withColumn("_ln", term), keys, "t", {"ln": "_ln"})
+    return product.select(*keys, "t", "at_risk", "events", F.exp("cum_ln").alias("survival"))
 
 
-def _attach(df, edges, keys):
-    """Attach per-key bucket edges; a single keyless row is broadcast, a
-    table with one row per key is joined however the planner prefers."""
-    return df.join(edges, keys) if keys else df.transform(attach_row, edges)
+def martingale_residuals(df: DataFrame, keys, duration: str, event: str, out: str = "residual") -> DataFrame:
+    """Add ``event`` minus the cumulative hazard up to ``duration``
+    (Nelson-Aalen, per group): positive for events earlier than expected,
+    negative for patients who outlive the group, censored or not."""
+    keys = _keys(keys)
+    per_t = df.groupBy(*keys, duration).agg(F.count(F.lit(1)).alias("_n"),
+                                            F.sum(F.col(event).cast("long")).alias("_d"))
+    risk = running_totals(per_t.withColumn("_neg", -F.col(duration)), keys, "_neg", {"n": "_n"})
+    hazard = running_totals(risk.select(*keys, duration, (F.col("_d") / F.col("cum_n")).alias("_h")),
+                            keys, duration, {"h": "_h"})
+    return df.join(hazard.select(*keys, duration, "cum_h"), [*keys, duration]).withColumn(
+        out, F.col(event).cast("double") - F.col("cum_h")).drop("cum_h")
 
 
-def concordance_per_row(df: DataFrame, keys, id_col: str, duration: str, event: str, risk: str,
-                        buckets: int = 32, censored_ties: bool = True) -> DataFrame:
-    """For every row with an event: comparable, concordant and tied counts.
+def concordance_by_time(df: DataFrame, keys, duration: str, event: str, risk: str) -> DataFrame:
+    """Comparable, concordant and tied pair counts per group and event time ``t``.
 
-    A pair (i, j) is comparable when i has an event and j lasts longer, or
-    (with ``censored_ties``) j is censored at i's time. It is concordant when
-    i's risk is higher, tied when equal. Rows must have non-NULL duration,
-    event and risk.
+    A pair (i, j) is comparable when i has an event at t and j lasts longer
+    or is censored at t. It is concordant when i's risk is higher, tied when
+    equal. Rows must have non-NULL duration, event and risk.
     """
     keys = _keys(keys)
-    base = df.select(*keys, id_col, F.col(duration).cast("double").alias("_d"),
-                     F.col(event).cast("boolean").alias("_e"), F.col(risk).cast("double").alias("_r"))
-    de = _edges(base, keys, "_d", buckets, "_de")
-    re_ = _edges(base, keys, "_r", buckets, "_re")
-    tagged = _attach(_attach(base, de, keys), re_, keys)
-    tagged = tagged.select(*keys, id_col, "_d", "_e", "_r",
-                           F.size(F.filter("_de", lambda x: x < F.col("_d"))).alias("_a"),
-                           F.size(F.filter("_re", lambda x: x < F.col("_r"))).alias("_b")).persist()
-
-    # Grid of counts per (duration bucket, risk bucket), completed to all cells.
-    cells = tagged.groupBy(*keys, "_a", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    key_list = tagged.select(*keys).distinct() if keys else None
-    axis = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    if keys:
-        grid = key_list.select(*keys, axis.alias("_a")).select(*keys, "_a", axis.alias("_b"))
-    else:
-        grid = tagged.sparkSession.range(1).select(axis.alias("_a")).select("_a", axis.alias("_b"))
-    grid = grid.join(cells, [*keys, "_a", "_b"], "left").fillna(0, ["_c"])
-    later = Window.partitionBy(*keys, "_b").orderBy(F.desc("_a")).rowsBetween(Window.unboundedPreceding, -1)
-    grid = grid.withColumn("_col", F.coalesce(F.sum("_c").over(later), F.lit(0)))
-    lower = Window.partitionBy(*keys, "_a").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    grid = grid.withColumn("_s1", F.coalesce(F.sum("_col").over(lower), F.lit(0)))
-    rows_a = grid.groupBy(*keys, "_a").agg(F.sum("_c").alias("_ra"))
-    after = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(F.desc("_a")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    rows_a = rows_a.withColumn("_s0", F.coalesce(F.sum("_ra").over(after), F.lit(0))).drop("_ra")
-
-    events = tagged.where("_e")
-    cross = events.join(grid.select(*keys, "_a", "_b", "_s1"), [*keys, "_a", "_b"]) \
-        .join(rows_a, [*keys, "_a"]).select(*keys, id_col, F.col("_s0").alias("comparable"),
-                                            F.col("_s1").alias("concordant"), F.lit(0).cast("long").alias("tied"))
-
-    i = events.select(*keys, id_col, "_a", "_b", F.col("_d").alias("_di"), F.col("_r").alias("_ri"))
-    j = tagged.select(*keys, F.col(id_col).alias("_jid"), "_a", "_b", F.col("_d").alias("_dj"),
-                      F.col("_e").alias("_ej"), F.col("_r").alias("_rj"))
-    later_j = F.col("_dj") > F.col("_di")
-    same_censored = (F.col("_dj") == F.col("_di")) & ~F.col("_ej") & (F.col("_jid") != F.col(id_col))
-    comparable = later_j | same_censored if censored_ties else later_j
-    same_a = i.join(j, [*keys, "_a"]).where(comparable).select(
-        *keys, id_col, F.lit(1).alias("comparable"),
-        (F.col("_rj") < F.col("_ri")).cast("int").alias("concordant"),
-        (F.col("_rj") == F.col("_ri")).cast("int").alias("tied"))
-    i_b = i.withColumnRenamed("_a", "_ai")
-    j_b = j.withColumnRenamed("_a", "_aj")
-    same_b = i_b.join(j_b, [*keys, "_b"]).where(F.col("_aj") > F.col("_ai")).select(
-        *keys, id_col, F.lit(0).alias("comparable"),
-        (F.col("_rj") < F.col("_ri")).cast("int").alias("concordant"),
-        (F.col("_rj") == F.col("_ri")).cast("int").alias("tied"))
-    parts = cross.unionByName(same_a.select(cross.columns)).unionByName(same_b.select(cross.columns))
-    return parts.groupBy(*keys, id_col).agg(F.sum("comparable").cast("long").alias("comparable"),
-                                            F.sum("concordant").cast("long").alias("concordant"),
-                                            F.sum("tied").cast("long").alias("tied"))
-
-
-def suggested_buckets(n: int) -> int:
-    """About √n buckets (8 to 1024): exact comparisons then grow as n^1.5."""
-    return int(min(1024, max(8, round(math.sqrt(max(n, 1))))))
-
-
-def harrell(df: DataFrame, keys, id_col: str, duration: str, event: str, risk: str,
-            buckets: int | None = None) -> DataFrame:
+    points = df.groupBy(*keys, F.col(duration).cast("double").alias("t"), F.col(risk).cast("double").alias("_r")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(event).cast("long")).alias("_e"))
+    levels = points.select(*keys, "_r").distinct().withColumn("_one", F.lit(1))
+    ranks = running_totals(levels, keys, "_r", {"rank": "_one"}).select(*keys, "_r", F.col("cum_rank").alias("_rank"))
+    top = ranks.agg(F.coalesce(F.max("_rank"), F.lit(0)).alias("_top"))
+    # Step -2 compares all rows, step -1 those of one rank, step k >= 0 those that differ first in digit k.
+    steps = points.join(ranks, [*keys, "_r"]).transform(attach_row, top).select(
+        *keys, "t", "_n", "_e", "_rank", F.explode(F.sequence(F.lit(-2), F.length(F.bin("_top")) - 1)).alias("_step"))
+    digit = F.when(F.col("_step") >= 0, F.expr("shiftright(_rank, _step) & 1"))
+    group = F.when(F.col("_step") >= 0, F.expr("shiftright(_rank, _step + 1)")) \
+        .when(F.col("_step") == -1, F.col("_rank")).otherwise(F.lit(0))
+    low, high = F.coalesce(digit == 0, F.lit(True)), F.coalesce(digit == 1, F.lit(True))
+    counts = steps.groupBy(*keys, "_step", group.alias("_group"), "t").agg(
+        F.sum(F.when(low, F.col("_n")).otherwise(0)).alias("_low"),
+        F.sum(F.when(low, F.col("_n") - F.col("_e")).otherwise(0)).alias("_censored"),
+        F.sum(F.when(high, F.col("_e")).otherwise(0)).alias("_events"))
+    later = running_totals(counts.withColumn("_neg", -F.col("t")), [*keys, "_step", "_group"], "_neg",
+                           {"later": "_low"}, inclusive=False)
+    pairs = later.where(F.col("_events") > 0).withColumn(
+        "_pairs", F.col("_events") * (F.col("cum_later") + F.col("_censored")))
+    return pairs.groupBy(*keys, "t").agg(*[
+        F.sum(F.when(which, F.col("_pairs")).otherwise(0)).alias(name)
+        for name, which in (("comparable", F.col("_step") == -2), ("concordant", F.col("_step") >= 0),
+                            ("tied", F.col("_step") == -1))])
+
+
+def harrell(df: DataFrame, keys, duration: str, event: str, risk: str) -> DataFrame:
     """Harrell's concordance per group: comparable, concordant and tied pair
     counts and c = (concordant + tied / 2) / comparable."""
     keys = _keys(keys)
-    if buckets is None:
-        buckets = suggested_buckets(df.count())
-    per = concordance_per_row(df, keys, id_col, duration, event, risk, buckets)
-    if keys:
-        totals = per.groupBy(*keys)
-    else:
-        totals = per.groupBy()
-    out = totals.agg(F.sum("comparable").alias("comparable"), F.sum("concordant").alias("concordant"),
-                     F.sum("tied").alias("tied"))
+    out = concordance_by_time(df, keys, duration, event, risk).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("comparable", "concordant", "tied")])
     if keys:
         out = df.select(*keys).distinct().join(out, keys, "left")
     out = out.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                               for c in ("comparable", "concordant", "tied")])
-    return out.withColumn("c_index", F.try_divide(F.col("concordant") + 0.5 * F.col("tied"),
-                                                  F.when(F.col("comparable") > 0, F.col("comparable"))))
+    return out.withColumn("c_index", F.try_divide(F.col("concordant") + 0.5 * F.col("tied"), F.col("comparable")))
 
 
 def cox_fit(df: DataFrame, duration: str, event: str, features, max_iter: int = 30,

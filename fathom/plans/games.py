@@ -106,13 +106,16 @@ def rolling_action_rate(moves: DataFrame, window: int | None = None, min_window:
     windows only; ``w`` = max(200, T // 100) per agent unless given.
 
     An agent's position and running count of cooperative moves are bucketed
-    running totals in (match, turn) order, so even an agent with a large
+    running totals in (match, turn) order (each match starts after the longest
+    turn of the one before), so even an agent with a large
     share of all moves is spread over ``buckets`` tasks. The rate at a
     position is the running count minus its value ``w`` positions earlier,
     found by an equi-join on (agent, position).
     """
-    order = F.col("match_id") * F.lit(1 << 20) + F.col("turn")
-    base = moves.select("agent", order.alias("_ord"), F.lit(1).alias("_one"),
+    lengths = moves.groupBy("match_id").agg((F.max("turn") + 1).cast("long").alias("_len"))
+    starts = running_totals(lengths, None, "match_id", {"start": "_len"}, inclusive=False)
+    order = F.col("cum_start") + F.col("turn")
+    base = moves.join(starts.select("match_id", "cum_start"), "match_id").select("agent", order.alias("_ord"), F.lit(1).alias("_one"),
                         (F.col("agent_action") == "C").cast("long").alias("_c"))
     run = running_totals(base, "agent", "_ord", {"pos": "_one", "run": "_c"}, buckets=buckets)
     sizes = moves.groupBy("agent").agg(F.count(F.lit(1)).alias("_t"))
