@@ -54,14 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's shared folder, or ``fallback`` when none is configured
-    (single-machine runs and tests)."""
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(fallback)
-    return shared_dir(spark)
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
