@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.operators.ordered import running_totals
+
 EPS = 1e-8
 
 
@@ -75,17 +77,17 @@ def roc_auc(df: DataFrame, keys, truth: str, score: str) -> DataFrame:
     """positives, negatives and AUC per group; ties in score count one half.
 
     AUC = Σ over positives of (negatives with a lower score + ½ · negatives
-    with the same score) / (P · N), computed from per-score counts.
+    with the same score) / (P · N), computed from per-score counts and their
+    bucketed running totals, so no task orders a whole group.
     """
     keys = _keys(keys)
     counts = df.groupBy(*keys, score).agg(
         F.sum(F.when(F.col(truth) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(truth) == 0, 1).otherwise(0)).alias("_neg"))
-    below = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    counts = running_totals(counts, keys, score, {"neg": "_neg"}, inclusive=False)
     agg = counts.groupBy(*keys).agg(
         F.sum("_pos").cast("long").alias("positives"), F.sum("_neg").cast("long").alias("negatives"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_num"))
+        F.sum(F.col("_pos") * (F.col("cum_neg") + 0.5 * F.col("_neg"))).alias("_num"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_num") / (F.col("positives") * F.col("negatives")))
     return agg.select(*keys, "positives", "negatives", auc.alias("auc"))
