@@ -215,9 +215,10 @@ def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 nobody = np.zeros(len(ids), bool)
                 known = _in_several(found.left, ids, nobody) | _in_several(found.right, ids, nobody)
                 # What two documents of a step share is settled; one of them still speaks for it to other steps.
+                # All other slices ask there, also those that their own document repeats: each place needs the answer.
                 rows = [(b, v["ids"], b"", b"", v["starts"]) for b, v in _packed(
                     {"ids": ids[known], "starts": starts[known]}, ids[known] % buckets, buckets)]
-                speaks = np.zeros(len(ids), bool)
+                speaks = ~known
                 speaks[np.unique(found.left, return_index=True)[1]] = True
                 speaks[np.unique(found.right, return_index=True)[1]] = True
                 short = lambda hashes: (hashes[speaks] >> np.uint64(32)).astype(np.uint32)

@@ -80,6 +80,15 @@ def test_repeated_passages(spark, odd_texts):
         assert bytes(got[i].kept) == np.frombuffer(raw, np.uint8)[~gone].tobytes()
 
 
+def test_passage_repeated_within_a_document(spark):
+    passage = words(80, 6)
+    docs = frame(spark, [f"Q{passage}R"]).unionByName(  # a partition each
+        frame(spark, [f"X{passage}Y{passage}Z"]).withColumn("doc_id", F.lit(1).cast("long")))
+    got = {r.doc_id: r for r in suffix_dedup.without_repeats(docs).collect()}
+    assert (got[0].n_removed, got[1].n_removed, got[1].n_spans) == (0, 2 * len(passage), 2)
+    assert bytes(got[1].kept) == b"XYZ"
+
+
 def test_licenses(spark):
     texts = ["Licensed under the GNU General Public License, version 3.", "see MIT  license; MIT-License", "cc, by", "cc x by",
              "gnu general public", None, "Licensed under the Apache License, Version 2.0"]
