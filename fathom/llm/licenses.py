@@ -2,7 +2,8 @@
 
 A template is a short notice as its words. Each template is indexed under its
 rarest words, by their inverse document frequency in the scanned corpus, together
-with their positions in it. In a document, only the words of this index are looked
+with their positions in it: at more positions than may differ, so that an edited
+notice keeps at least one of them. In a document, only the words of this index are looked
 up. An occurrence at position i of a word that stands at position j of a template
 proposes that the template starts at i - j; there, the document's words are compared
 with the template's. A notice counts if most of its words agree and its mandatory
@@ -60,8 +61,6 @@ NOTICES = (
              "copy modify and or distribute"),
 )
 
-#: Rarest words of a notice under which it is found; a name needs one, as all its words are mandatory.
-NOTICE_ANCHORS = 2
 #: Share of a notice's words that must agree.
 MIN_AGREEMENT = 0.8
 
@@ -85,9 +84,14 @@ def rare_word_index(frequencies: dict[str, int]) -> dict[str, list[tuple[Templat
     index: dict[str, list[tuple[Template, int]]] = {}
     for template in NAMES + NOTICES:
         words = template.words.split()
-        by_idf = sorted(dict.fromkeys(words), key=lambda w: (frequencies.get(w, 0), w))
-        for word in by_idf[:1 if template in NAMES else NOTICE_ANCHORS]:
+        least = 1.0 if template in NAMES else MIN_AGREEMENT
+        # One position more than may differ: as many as there are sufficient numbers of agreeing words.
+        missing = sum(n / len(words) >= least for n in range(1, len(words) + 1))
+        for word in sorted(set(words), key=lambda w: (frequencies.get(w, 0), w)):
+            if missing <= 0:
+                break
             index.setdefault(word, []).extend((template, at) for at, w in enumerate(words) if w == word)
+            missing -= words.count(word)
     return index
 
 

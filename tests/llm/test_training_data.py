@@ -98,6 +98,21 @@ def test_licenses(spark):
     assert "gpl-3.0" in {p.label for p in got[0]} and "apache-2.0" in {p.label for p in got[6]}
 
 
+def test_edited_notices_are_found(spark):
+    # Made up for the test: every notice with as many changed words as may differ, none of them in its key phrase.
+    texts, labels = [], []
+    for notice in licenses.NOTICES:
+        theirs, phrase = notice.words.split(), notice.key_phrase.split()
+        first = next(i for i in range(len(theirs)) if theirs[i:i + len(phrase)] == phrase)
+        free = [i for i in range(len(theirs)) if not first <= i < first + len(phrase)]
+        allowed = int(len(theirs) * (1 - licenses.MIN_AGREEMENT) + 1e-9)
+        texts.append(" ".join("edited" if i in free[-allowed:] else w for i, w in enumerate(theirs)))
+        labels.append(notice.label)
+    for i, label in enumerate(labels):  # each alone, so that its missing words are the rarest
+        places = licenses.scan(frame(spark, texts[i:i + 1])).first().places
+        assert (label, 0) in {(p.label, p.start) for p in places}, texts[i]
+
+
 def test_toxicity_on_unseen_labels(spark):
     # Made up for the test: "vilx" marks a toxic text.
     texts = [words(40, i) + (" vilx " + words(5, i) + " vilxen" if i % 4 == 0 else "") for i in range(800)] + [None, ""]
