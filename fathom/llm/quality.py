@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from fathom.llm.batches import by_size
 from fathom.llm.frames import stored
-from fathom.llm.toxicity import Words, beginnings, find_words
+from fathom.llm.hashing import stretch_hashes
+from fathom.llm.toxicity import Words, find_words
 from fathom.sources.tables import read_table
 
 MAX_TRAINING = 8_000
@@ -59,9 +60,7 @@ def measures(texts: pa.Array) -> dict[str, np.ndarray]:
     text, doc = np.frombuffer(b"".join(raw), np.uint8), np.repeat(np.arange(n_docs), sizes)
     words: Words = find_words(texts)
     n = np.maximum(np.bincount(words.doc, minlength=n_docs), 1)
-    hashes = np.zeros(len(words.start), np.uint64)
-    for active, _, longer, _, _ in beginnings(words):
-        hashes[active] = longer
+    hashes = stretch_hashes(words.data, words.start, words.length)
     different = np.unique((hashes >> np.uint64(32)) | (words.doc.astype(np.uint64) << np.uint64(32)))
     capitals, small = (_shares(text, doc, n_docs, bytes(range(lo, lo + 26))) for lo in (65, 97))
     return {

@@ -7,6 +7,10 @@ classes: their joint counts, and below them Kneser-Ney continuation counts, the
 of different contexts in which a pair of bytes occurs in the whole corpus. A beginning that neither class knows well
 thus looks the same to both and doesn't sway the score.
 
+After ``DEPTH`` bytes of a word, the last ``RECENT`` bytes take the place of its
+beginning. Long compounds and scripts without spaces are so read to their end, with
+tables of the same size. The evidence of long words is taken part by part.
+
 A word's evidence is the difference of its two log-likelihoods. What lies below
 ``CLEAR`` tells a text's language or topic rather than its tone and is left out; the
 rest is normalised by the number of words. A logistic curve, fitted on labelled
@@ -40,8 +44,9 @@ from fathom.sources.tables import read_table
 MAX_LABELLED = 20_000
 #: Log-likelihood difference from which on a word counts.
 CLEAR = 3.0
-#: Bytes of a word that the models read.
-DEPTH = 10
+#: Bytes of a part of a word. In the first part, the next byte depends on all bytes before it; later, on so many recent
+#: ones: a character of most scripts without spaces.
+DEPTH, RECENT = 10, 3
 DISCOUNT = 0.75
 #: Counts that the shared backoff adds to each context, so that a context needs some occurrences to speak for a class.
 BACKOFF_COUNTS = 8.0
@@ -77,20 +82,39 @@ def find_words(texts: pa.Array) -> Words:
     return Words(np.r_[data, np.uint8(0)], start, end - start, np.searchsorted(offsets, start, side="right") - 1)
 
 
-def beginnings(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth: the words that reach it, their context's and extended context's hash, last and next byte.
+def split_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``DEPTH`` bytes of all words: each one's word and offset in it. The end of a word counts as a byte."""
+    n = words.length // DEPTH + 1
+    return np.repeat(np.arange(len(n)), n), DEPTH * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+
+
+def _spread(value: np.ndarray) -> np.ndarray:
+    value = value * _PRIME
+    return value ^ (value >> np.uint64(29))
+
+
+def contexts(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each place in a part: the parts that reach it, their context's and extended context's hash, last and next byte.
 
     The byte after a word's last is 0.
     """
-    active = np.arange(len(words.start))
-    context, last = np.full(len(active), 1, np.uint64), np.zeros(len(active), np.uint8)
+    word, offset = split_words(words)
+    start, left, later = words.start[word] + offset, words.length[word] - offset, offset > 0
+    recent = np.zeros(len(word), np.uint64)
+    for back in range(RECENT, 0, -1):
+        recent = recent << np.uint64(8) | np.where(later, words.data[start - np.where(later, back, 0)], 0).astype(np.uint64)
+    active, last = np.arange(len(word)), (recent & np.uint64(255)).astype(np.uint8)
+    # A bit above the recent bytes keeps their hashes apart from those of beginnings.
+    tag, mask = np.uint64(1 << 8 * RECENT), np.uint64((1 << 8 * RECENT) - 1)
+    context = np.where(later, _spread(recent | tag), np.uint64(1))
     for depth in range(DEPTH):
-        following = np.where(depth < words.length[active], words.data[words.start[active] + depth], 0).astype(np.uint8)
-        longer = (context ^ (following + np.uint64(1))) * _PRIME
-        longer ^= longer >> np.uint64(29)
+        following = np.where(depth < left[active], words.data[start[active] + depth], 0).astype(np.uint8)
+        longer = _spread(context ^ (following + np.uint64(1)))
         yield active, context, longer, last, following
         go_on = following > 0
-        active, context, last = active[go_on], longer[go_on], following[go_on]
+        active, last = active[go_on], following[go_on]
+        recent = (recent[go_on] << np.uint64(8) | last) & mask
+        context = np.where(later[active], _spread(recent | tag), longer[go_on])
 
 
 def slot(hashes: np.ndarray) -> np.ndarray:
@@ -98,43 +122,52 @@ def slot(hashes: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Per class: how often each context occurs and how many different bytes follow it; and the shared backoff."""
+    """Per class: how often each extended context and each context occurs and how many different bytes follow it; and the
+    shared backoff."""
 
     counts: np.ndarray
+    totals: np.ndarray
     followers: np.ndarray
     backoff: np.ndarray
 
-    def evidence(self, words: Words) -> np.ndarray:
-        """Log-likelihood under the toxic minus that under the ordinary model, of each word."""
-        out = np.zeros(len(words.start))
-        for active, context, longer, last, following in beginnings(words):
+    def evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihood under the toxic minus that under the ordinary model, and its document.
+
+        There is one value for each word of one or two parts, and one for every two
+        neighbouring parts of a longer word, so that no expression is torn apart.
+        """
+        word, _ = split_words(words)
+        out = np.zeros(len(word))
+        for active, context, longer, last, following in contexts(words):
             shared = self.backoff[last, following]
             at, to = slot(context), slot(longer)
-            pooled, kinds = self.counts[0][at] + self.counts[1][at], np.maximum(self.followers[0][at], self.followers[1][at])
+            pooled, kinds = self.totals[0][at] + self.totals[1][at], np.maximum(self.followers[0][at], self.followers[1][at])
             both = self.counts[0][to] + self.counts[1][to]
             common = np.where(kinds > 0, np.minimum(1, (np.maximum(both - DISCOUNT, 0) + DISCOUNT * kinds * shared)
                                                     / np.maximum(pooled, 1)), shared)
             chance = []
-            for counts, followers in zip(self.counts, self.followers):
+            for counts, totals, followers in zip(self.counts, self.totals, self.followers):
                 given_up = DISCOUNT * followers[at] + BACKOFF_COUNTS
-                chance.append((np.maximum(counts[to] - DISCOUNT, 0) + given_up * common) / (counts[at] + BACKOFF_COUNTS))
+                chance.append((np.maximum(counts[to] - DISCOUNT, 0) + given_up * common) / (totals[at] + BACKOFF_COUNTS))
             out[active] += np.log(chance[1]) - np.log(chance[0])
-        return out
+        goes_on = word[1:] == word[:-1]
+        alone = ~np.r_[False, goes_on][:len(word)] & ~np.r_[goes_on, False][:len(word)]
+        return np.r_[out[alone], out[:-1][goes_on] + out[1:][goes_on]], words.doc[np.r_[word[alone], word[1:][goes_on]]]
 
 
-def document_evidence(words: Words, evidence: np.ndarray, n_docs: int) -> np.ndarray:
-    """Clear evidence per hundred words of each document, on a log scale."""
-    n = np.bincount(words.doc, minlength=n_docs)
-    return np.log1p(100 * np.bincount(words.doc, np.maximum(evidence - CLEAR, 0), n_docs) / np.maximum(n, 1))
+def document_evidence(evidence: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
+    """Clear evidence per hundred values of each document, on a log scale."""
+    n = np.bincount(doc, minlength=n_docs)
+    return np.log1p(100 * np.bincount(doc, np.maximum(evidence - CLEAR, 0), n_docs) / np.maximum(n, 1))
 
 
-def _count_beginnings(batches):
+def _count_contexts(batches):
     """Rows (longer, context, toxic, n) of labelled texts."""
     for batch in batches:
         for part in by_size(batch):
             words = find_words(part.column("text"))
-            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.doc]
-            found = [(longer, context, toxic[active]) for active, context, longer, _, _ in beginnings(words)]
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.doc[split_words(words)[0]]]
+            found = [(longer, context, toxic[active]) for active, context, longer, _, _ in contexts(words)]
             longer, context, label = map(np.concatenate, zip(*found))
             for value in (0, 1):
                 ours = label == value
@@ -169,19 +202,19 @@ def continuation_backoff(docs: DataFrame) -> np.ndarray:
 def fit_model(labelled: DataFrame, backoff: np.ndarray) -> Model:
     """Class counts of ``labelled`` (text, toxic), folded into tables of 2^SLOT_BITS slots."""
     seen = (labelled.select("text", "toxic")
-            .mapInArrow(_count_beginnings, "longer long, context long, toxic int, n long")
+            .mapInArrow(_count_contexts, "longer long, context long, toxic int, n long")
             .groupBy("toxic", "longer", "context").agg(F.sum("n").alias("n")))
     place = lambda c: F.shiftrightunsigned(c, 64 - SLOT_BITS).cast("int")
+    row = lambda at, n, total, followers: F.struct(
+        place(at).alias("slot"), n.alias("n"), total.alias("total"), F.lit(followers).alias("followers"))
     slots = (seen.select("toxic", F.explode(F.array(
-        F.struct(place("longer").alias("slot"), F.col("n").alias("n"), F.lit(0).alias("followers")),
-        F.struct(place("context").alias("slot"), F.when(F.col("context") == 1, F.col("n")).otherwise(0).alias("n"),
-                 F.lit(1).alias("followers")))).alias("s"))
-        .groupBy("toxic", "s.slot").agg(F.sum("s.n").cast("int").alias("n"), F.sum("s.followers").cast("int").alias("followers")))
+        row("longer", F.col("n"), F.lit(0), 0), row("context", F.lit(0), F.col("n"), 1))).alias("s"))
+        .groupBy("toxic", "s.slot").agg(*[F.sum(f"s.{c}").cast("float").alias(c) for c in ("n", "total", "followers")]))
     table = slots.toArrow()
-    counts, followers = np.zeros((2, 1 << SLOT_BITS), np.float32), np.zeros((2, 1 << SLOT_BITS), np.float32)
-    at = table.column("toxic").to_numpy(), table.column("slot").to_numpy()
-    counts[at], followers[at] = table.column("n").to_numpy(), table.column("followers").to_numpy()
-    return Model(counts, followers, backoff)
+    tables = np.zeros((3, 2, 1 << SLOT_BITS), np.float32)
+    for values, name in zip(tables, ("n", "total", "followers")):
+        values[table.column("toxic").to_numpy(), table.column("slot").to_numpy()] = table.column(name).to_numpy()
+    return Model(*tables, backoff)
 
 
 def measure(docs: DataFrame, model: Model) -> DataFrame:
@@ -193,7 +226,7 @@ def measure(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for part in by_size(batch):
                 words = find_words(part.column("text"))
-                found = document_evidence(words, model.evidence(words), part.num_rows)
+                found = document_evidence(*model.evidence(words), part.num_rows)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, evidence double")

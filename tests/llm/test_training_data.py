@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,28 @@ def test_toxicity_on_unseen_labels(spark):
     assert toxicity.score(frame(spark, texts), labels.where("toxic = 0")).agg(F.max("score")).first()[0] == 0
 
 
+@pytest.mark.parametrize("script", ["compounds", "unspaced"])
+def test_toxic_parts_late_in_long_words(spark, script):
+    # Made up for the test: "vilx" and four fixed characters mark a toxic text, always far inside a word.
+    def text(i):
+        rng = random.Random(i)
+        if script == "compounds":
+            ends = ["vilx" if i % 4 == 0 else "dafe"] + rng.choices(["hegb", "dafe", "cabe"], k=3)
+            return words(30, i) + "".join(" ueberlandstrassen" + e for e in ends)
+        signs = rng.choices([chr(0x4E00 + k) for k in range(30)], k=80)
+        return "".join(signs[:40] + [chr(0x5E00 + k) for k in range(4)] * (i % 4 == 0) + signs[40:])
+
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    scores = toxicity.score(frame(spark, map(text, range(800))), labels.where(toxicity.fold(F.col("doc_id")) != 0))
+    rows = scores.join(labels, "doc_id").where(toxicity.fold(F.col("doc_id")) == 0).collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in rows]) > 0.95
+
+
+def test_repetition_compares_whole_words():
+    texts = pa.array([" ".join(f"ueberlandstrasse{c}" for c in "abcdefgh"), "same " * 8])
+    assert quality.measures(texts)["repetition"].tolist() == [0, 7 / 8]
+
+
 def test_quality_finds_junk(spark):
     junk = [" ".join(w + "$$$%%" for w in words(60, i).split()) if i % 2 else words(60, i).upper().replace(" ", "!! ") for i in range(80)]
     rows = quality.score(frame(spark, [words(80, i) for i in range(400)] + junk + [None])).collect()
