@@ -3,9 +3,10 @@
 A text is a sequence of words, and a word a sequence of bytes. Each class (toxic,
 ordinary) has a model of the next byte after the beginning of a word so far. Counts
 are discounted, and what the discount takes away is given to a backoff shared by both
-classes: their joint counts, and below them Kneser-Ney continuation counts, the number
-of different contexts in which a pair of bytes occurs in the whole corpus. A beginning that neither class knows well
-thus looks the same to both and doesn't sway the score.
+classes: the counts of all documents, labelled or not, and below them Kneser-Ney
+continuation counts, the number of different contexts in which a pair of bytes occurs.
+A beginning that neither class knows well thus looks the same to both and doesn't sway
+the score.
 
 After ``DEPTH`` bytes of a word, the last ``RECENT`` bytes take the place of its
 beginning. Long compounds and scripts without spaces are so read to their end, with
@@ -16,9 +17,10 @@ A word's evidence is the difference of its two log-likelihoods. What lies below
 rest is normalised by the number of words. A logistic curve, fitted on labelled
 documents that the models haven't seen, turns it into a probability.
 
-The models learn from at most ``MAX_LABELLED`` documents of each class, in the order
-of a hash; the continuation counts cover all documents. Model tables have a fixed
-number of slots, so what is sent to the driver and the executors is bounded.
+The class counts come from at most ``MAX_LABELLED`` documents of each class, in the order
+of a hash; the backoff's counts cover all documents. Model tables have a fixed number of
+slots, so what is sent to the driver and the executors is bounded. Of the backoff, they
+hold the contexts that a class knows: after any other, both classes expect the same.
 
 Defined cases: a text without words has no evidence and gets the score of evidence 0,
 as does a NULL text. Labels that are NULL are ignored. If either class has no labelled
@@ -34,11 +36,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.batches import by_size
 from fathom.llm.frames import stored
+from fathom.llm.hashing import stretch_hashes
 from fathom.sources.tables import read_table
 
 MAX_LABELLED = 20_000
@@ -52,6 +56,8 @@ DISCOUNT = 0.75
 BACKOFF_COUNTS = 8.0
 SLOT_BITS = 21
 FOLDS = 5
+#: Place of the counts of all documents, after the ordinary and the toxic ones.
+ALL = 2
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
@@ -122,13 +128,13 @@ def slot(hashes: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Per class: how often each extended context and each context occurs and how many different bytes follow it; and the
-    shared backoff."""
+    """For both classes and all documents: how often each extended context and each context occurs and how many different
+    bytes follow it; and the chances of a byte after another."""
 
     counts: np.ndarray
     totals: np.ndarray
     followers: np.ndarray
-    backoff: np.ndarray
+    pairs: np.ndarray
 
     def evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood under the toxic minus that under the ordinary model, and its document.
@@ -139,14 +145,13 @@ class Model(NamedTuple):
         word, _ = split_words(words)
         out = np.zeros(len(word))
         for active, context, longer, last, following in contexts(words):
-            shared = self.backoff[last, following]
+            shared = self.pairs[last, following]
             at, to = slot(context), slot(longer)
-            pooled, kinds = self.totals[0][at] + self.totals[1][at], np.maximum(self.followers[0][at], self.followers[1][at])
-            both = self.counts[0][to] + self.counts[1][to]
-            common = np.where(kinds > 0, np.minimum(1, (np.maximum(both - DISCOUNT, 0) + DISCOUNT * kinds * shared)
-                                                    / np.maximum(pooled, 1)), shared)
+            total = self.totals[ALL][at]
+            common = np.where(total > 0, np.minimum(1, (
+                np.maximum(self.counts[ALL][to] - DISCOUNT, 0) + DISCOUNT * self.followers[ALL][at] * shared) / np.maximum(total, 1)), shared)
             chance = []
-            for counts, totals, followers in zip(self.counts, self.totals, self.followers):
+            for counts, totals, followers in zip(self.counts[:ALL], self.totals, self.followers):
                 given_up = DISCOUNT * followers[at] + BACKOFF_COUNTS
                 chance.append((np.maximum(counts[to] - DISCOUNT, 0) + given_up * common) / (totals[at] + BACKOFF_COUNTS))
             out[active] += np.log(chance[1]) - np.log(chance[0])
@@ -162,67 +167,87 @@ def document_evidence(evidence: np.ndarray, doc: np.ndarray, n_docs: int) -> np.
 
 
 def _count_contexts(batches):
-    """Rows (longer, context, toxic, n) of labelled texts."""
+    """Rows (toxic, longer, context, pair, n) of texts; ``pair`` is the last and the next byte."""
     for batch in batches:
         for part in by_size(batch):
             words = find_words(part.column("text"))
-            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.doc[split_words(words)[0]]]
-            found = [(longer, context, toxic[active]) for active, context, longer, _, _ in contexts(words)]
-            longer, context, label = map(np.concatenate, zip(*found))
-            for value in (0, 1):
-                ours = label == value
-                keys, first, n = np.unique(longer[ours], return_index=True, return_counts=True)
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.doc]
+            hashes = stretch_hashes(words.data, words.start, words.length)
+            for value in np.unique(toxic):
+                ours = np.flatnonzero(toxic == value)
+                _, first, times = np.unique(hashes[ours], return_index=True, return_counts=True)
+                chosen = ours[first]  # each different word is read once
+                different = Words(words.data, words.start[chosen], words.length[chosen], words.doc[chosen])
+                times = times[split_words(different)[0]]
+                found = [(longer, context, last.astype(np.int32) << 8 | following, times[active])
+                         for active, context, longer, last, following in contexts(different)]
+                longer, context, pair, n = map(np.concatenate, zip(*found))
+                keys, first, key = np.unique(longer, return_index=True, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(context[ours][first].view(np.int64)),
-                     pa.array(np.full(len(keys), value, np.int32)), pa.array(n)], ["longer", "context", "toxic", "n"])
+                    [pa.array(np.full(len(keys), value, np.int32)), pa.array(keys.view(np.int64)),
+                     pa.array(context[first].view(np.int64)), pa.array(pair[first]),
+                     pa.array(np.bincount(key, n).astype(np.int64))], ["toxic", "longer", "context", "pair", "n"])
 
 
-def _different_contexts(batches):
-    """Different runs of four bytes in words, which tell in how many contexts a pair of bytes occurs."""
-    for batch in batches:
-        for part in by_size(batch):
-            words = find_words(part.column("text"))
-            data = np.where(_WORD_BYTE[words.data], words.data, 0).astype(np.uint32)
-            runs = np.r_[np.zeros(3, np.uint32), data]
-            runs = np.sort(runs[:-3] << 24 | runs[1:-2] << 16 | runs[2:-1] << 8 | runs[3:])
-            runs = runs[np.r_[True, runs[1:] != runs[:-1]]] if len(runs) else runs
-            yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64))], ["run"])
+def count_contexts(texts: DataFrame) -> DataFrame:
+    """How often each byte follows each context in ``texts`` (text, toxic)."""
+    return (texts.select("text", "toxic")
+            .mapInArrow(_count_contexts, "toxic int, longer long, context long, pair int, n long")
+            .groupBy("toxic", "longer", "context", "pair").agg(F.sum("n").alias("n")))
 
 
-def continuation_backoff(docs: DataFrame) -> np.ndarray:
+def pair_chances(seen: DataFrame) -> np.ndarray:
     """Kneser-Ney probabilities of the next byte after a byte; at most 256² counts reach the driver."""
-    runs = docs.select("text").mapInArrow(_different_contexts, "run long").distinct()
-    pairs = runs.groupBy(F.col("run").bitwiseAND(0xFFFF).alias("pair")).count().toPandas()
+    pairs = seen.groupBy("pair").count().toPandas()
     counts = np.full(65536, 0.01)
     counts[pairs["pair"].to_numpy(np.int64)] += pairs["count"].to_numpy(float)
     counts = counts.reshape(256, 256)
     return counts / counts.sum(axis=1, keepdims=True)
 
 
-def fit_model(labelled: DataFrame, backoff: np.ndarray) -> Model:
-    """Class counts of ``labelled`` (text, toxic), folded into tables of 2^SLOT_BITS slots."""
-    seen = (labelled.select("text", "toxic")
-            .mapInArrow(_count_contexts, "longer long, context long, toxic int, n long")
-            .groupBy("toxic", "longer", "context").agg(F.sum("n").alias("n")))
-    place = lambda c: F.shiftrightunsigned(c, 64 - SLOT_BITS).cast("int")
+def _fill(tables: np.ndarray, seen: DataFrame) -> None:
+    """Fold the counts of ``seen`` into ``tables`` of 2^SLOT_BITS slots."""
     row = lambda at, n, total, followers: F.struct(
-        place(at).alias("slot"), n.alias("n"), total.alias("total"), F.lit(followers).alias("followers"))
-    slots = (seen.select("toxic", F.explode(F.array(
+        F.shiftrightunsigned(at, 64 - SLOT_BITS).cast("int").alias("slot"), n.alias("n"), total.alias("total"),
+        F.lit(followers).alias("followers"))
+    table = (seen.select("toxic", F.explode(F.array(
         row("longer", F.col("n"), F.lit(0), 0), row("context", F.lit(0), F.col("n"), 1))).alias("s"))
-        .groupBy("toxic", "s.slot").agg(*[F.sum(f"s.{c}").cast("float").alias(c) for c in ("n", "total", "followers")]))
-    table = slots.toArrow()
-    tables = np.zeros((3, 2, 1 << SLOT_BITS), np.float32)
+        .groupBy("toxic", "s.slot").agg(*[F.sum(f"s.{c}").cast("float").alias(c) for c in ("n", "total", "followers")])).toArrow()
     for values, name in zip(tables, ("n", "total", "followers")):
         values[table.column("toxic").to_numpy(), table.column("slot").to_numpy()] = table.column(name).to_numpy()
-    return Model(*tables, backoff)
 
 
-def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` (doc_id, text) as ``doc_id`` and its ``evidence``."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # plain arrays: workers need no installed package
+def fit_model(labelled: DataFrame, docs: DataFrame) -> Model:
+    """Class counts of ``labelled`` (text, toxic) and the shared backoff from all ``docs`` (text)."""
+    tables = np.zeros((3, 3, 1 << SLOT_BITS), np.float32)
+    _fill(tables, count_contexts(labelled))
+    known = docs.sparkSession.sparkContext.broadcast(tables[1].any(axis=0))
+
+    def known_only(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(known.value[slot(batch.column("context").to_numpy().view(np.uint64))]))
+
+    seen = stored(count_contexts(docs.select("text", F.lit(ALL).alias("toxic"))), "toxicity-contexts")
+    _fill(tables, seen.mapInArrow(known_only, seen.schema))
+    return Model(*tables, pair_chances(seen))
+
+
+def shared_model(spark: SparkSession, model: Model) -> Broadcast:
+    """``model`` for all executors, as plain arrays: which slots are filled, with what, and the chances of pairs.
+
+    Every executor keeps a copy on disk, and most slots are empty.
+    """
+    tables = np.stack(model[:3])
+    return spark.sparkContext.broadcast((np.packbits(tables != 0), tables[tables != 0], model.pairs))
+
 
+def measure(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """``docs`` (doc_id, text) as ``doc_id`` and its ``evidence`` under a shared model."""
     def run(batches):
-        model = Model(*shared.value)
+        filled, values, pairs = shared.value
+        tables = np.zeros((3, 3, 1 << SLOT_BITS), np.float32)
+        tables.reshape(-1)[np.unpackbits(filled).view(bool)] = values
+        model = Model(*tables, pairs)
         for batch in batches:
             for part in by_size(batch):
                 words = find_words(part.column("text"))
@@ -267,7 +292,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # At most 2 * MAX_LABELLED short rows are broadcast, whatever the size of the labels.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = stored(texts.withColumn("seen", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) > 0), "toxicity-labelled")
-    model = fit_model(texts.where("seen"), continuation_backoff(docs))
+    model = shared_model(docs.sparkSession, fit_model(texts.where("seen"), docs))
     unseen = texts.where("not seen")
     judged = measure(unseen, model).join(F.broadcast(sample), "doc_id").toPandas()
     toxic = judged["toxic"].to_numpy(float)

@@ -142,6 +142,18 @@ def test_toxic_parts_late_in_long_words(spark, script):
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in rows]) > 0.95
 
 
+def test_unlabelled_documents_shape_the_toxicity_backoff(spark):
+    # Made up for the test: "vilx" stands in toxic texts, and in the second corpus in many unlabelled ones.
+    texts = [words(40, i) + " vilx" * (i % 2) for i in range(40)]
+    labelled = frame(spark, texts).withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
+    found = []
+    for others in ([], [words(5, i) + " vilx" for i in range(400)]):
+        model = toxicity.fit_model(labelled, frame(spark, texts + others))
+        assert model.totals[toxicity.ALL][toxicity.slot(np.uint64(1))] == sum(len(t.split()) for t in texts + others)
+        found.append(model.evidence(toxicity.find_words(pa.array(["vilx"])))[0][0])
+    assert found[0] > found[1] + 1
+
+
 def test_repetition_compares_whole_words():
     texts = pa.array([" ".join(f"ueberlandstrasse{c}" for c in "abcdefgh"), "same " * 8])
     assert quality.measures(texts)["repetition"].tolist() == [0, 7 / 8]
