@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -22,3 +23,22 @@ def by_size(batch: pa.RecordBatch, column: str = "text", step_bytes: int = STEP_
         total += n
     if start < len(lengths):
         yield batch.slice(start)
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one byte array, and where each begins and ends in it. NULL is empty."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
+    return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
+    """A row for each bucket that occurs, with its part of every column as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    ordered = bucket[order]
+    cuts = [*np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]).tolist(), len(ordered)]
+    for lo, hi in zip(cuts, cuts[1:]):
+        yield {"bucket": int(ordered[lo]), **{name: values[order[lo:hi]].tobytes() for name, values in columns.items()}}

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fathom.llm.batches import by_size
+from fathom.llm.batches import by_size, joined_bytes
 from fathom.sources.tables import read_table
 
 #: The marks are "<", one of these letters and ">"; they stand before the prefix, the suffix and the middle.
@@ -37,16 +37,6 @@ MARK = 3
 BLOCK = 1 << 20
 
 
-def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array, and where each begins and ends in it. NULL is empty."""
-    texts = pc.fill_null(texts, "")
-    _, offsets, data = texts.buffers()
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    offsets = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
-    return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
 def find_marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where marks begin, and the text that each stands in."""
     at = np.flatnonzero(data[:-2] == ord("<")) if len(data) > 2 else np.empty(0, np.int64)
