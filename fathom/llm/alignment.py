@@ -26,7 +26,6 @@ import hashlib
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -46,9 +45,9 @@ from fathom.sources.tables import read_table
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned together. Common words are aligned once per step, so steps are long.
-STEP_BYTES = 12_000_000
-#: Pieces that a tokenizer gets at once.
-PART = 50_000
+STEP_BYTES = 8_000_000
+#: Pieces that a tokenizer gets at once, and those that are one text to the first.
+PART, TOGETHER = 20_000, 500
 #: Text bytes for which there is one bucket of pairs, and the fewest buckets.
 BUCKET_BYTES, MIN_BUCKETS = 16_000_000, 64
 SPACE = "▁"  # stands for a space in the second vocabulary
@@ -77,20 +76,31 @@ class Tokenizers:
                                 for i, p in enumerate(pieces)], pa.binary()))
         self.lone_space = self.second.piece_to_id(SPACE)
 
-    def encode(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of all pieces, each with a space before it, and how many each piece has; for both tokenizers."""
-        firsts, seconds = [], []
+    def encode_first(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, each with a space before it, and how many each piece has.
+
+        Many pieces are one text to the tokenizer; their lengths part the tokens again. White space at the end of a piece
+        would join the next space, so such a piece ends a text.
+        """
+        cuts = [i + 1 for i, p in enumerate(pieces) if not p or p[-1].isspace()]
+        cuts = sorted({0, len(pieces), *cuts, *range(0, len(pieces), TOGETHER)})
+        ids = [np.empty(0, np.int64)]
+        for lo in range(0, len(cuts) - 1, PART // TOGETHER):
+            part = cuts[lo:lo + PART // TOGETHER + 1]
+            texts = [" " + " ".join(pieces[a:b]) for a, b in zip(part, part[1:])]
+            ids += [np.array(e.ids, np.int64) for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        ends = np.cumsum(pc.binary_length(self.bytes[0].take(pa.array(ids))).to_numpy())
+        return ids, np.diff(np.searchsorted(ends, np.cumsum([0] + [len(p.encode()) + 1 for p in pieces]), side="right"))
+
+    def encode_second(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the second tokenizer, which adds the space itself, but not to an empty text."""
+        ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for lo in range(0, len(pieces), PART):
-            part = pieces[lo:lo + PART]
-            firsts.append(_flat([e.ids for e in self.first.encode_batch_fast([" " + p for p in part], add_special_tokens=False)]))
-            # The second tokenizer adds the space itself, but not to an empty text.
-            seconds.append(_flat([ids or [self.lone_space] for ids in self.second.encode(part, num_threads=1)]))
-        for found in (firsts, seconds):
-            yield tuple(np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]) for i in (0, 1))
-
-
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64, len(lists))
+            lists = [found or [self.lone_space] for found in self.second.encode(pieces[lo:lo + PART], num_threads=1)]
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int64))
+            counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +130,7 @@ def _joined(starts: np.ndarray, texts: pa.Array, separator: bytes) -> pa.Array:
 def align_pieces(pieces: list[str], tokenizers: Tokenizers) -> Pieces:
     n = len(pieces)
     want = pa.array([b" " + p.encode() for p in pieces], pa.binary())
-    encoded = list(tokenizers.encode(pieces))
+    encoded = tokenizers.encode_first(pieces), tokenizers.encode_second(pieces)
     whole = np.ones(n, bool)
     for (ids, counts), names in zip(encoded, tokenizers.bytes):
         whole &= pc.equal(_joined(_starts(counts), names.take(pa.array(ids)), b""), want).to_numpy(zero_copy_only=False)
