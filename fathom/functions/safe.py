@@ -43,6 +43,14 @@ def safe_div(a, b) -> Column:
     return F.try_divide(col_of(a), col_of(b))
 
 
+def first_share(n, share: float):
+    """How many of ``n`` rows are the first ``share`` of them, rounded down. Exact where the product is a whole number,
+    though a share such as 0.7 has no exact binary form. ``n`` is a number or a column."""
+    if isinstance(n, Column):
+        return F.floor(n * share + 1e-9)
+    return math.floor(n * share + 1e-9)
+
+
 def erfc(x) -> Column:
     """Complementary error function as a column expression."""
     x = col_of(x)

@@ -333,15 +333,15 @@ def training_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scaling(train: DataFrame, cols=LABS, lo=0.01, hi=0.99) -> DataFrame:
-    """Per column from training rows: median, winsor bounds (interpolated
-    ``lo``/``hi`` quantiles of non-NULL values), then the mean and population
-    std of the non-NULL values clipped to those bounds."""
+    """Per column from training rows: median and winsor bounds (interpolated
+    ``lo``/``hi`` quantiles) of the non-NULL values, then the mean and population
+    std of all values as the models see them: NULLs filled with the median, clipped to the bounds."""
     long_df = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("x"))
-                                              for c in cols]))).where(F.col("x").isNotNull())
+                                              for c in cols])))
     q = long_df.groupBy("column").agg(F.percentile("x", [0.5, lo, hi]).alias("_q")).select(
         "column", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("lo"), F.col("_q")[2].alias("hi"))
     clipped = long_df.join(F.broadcast(q), "column").select(
-        "column", F.least(F.greatest("x", "lo"), "hi").alias("_c"))
+        "column", F.least(F.greatest(F.coalesce("x", "median"), "lo"), "hi").alias("_c"))
     moments = clipped.groupBy("column").agg(F.avg("_c").alias("mean"), F.stddev_pop("_c").alias("std"))
     return q.join(moments, "column", "left")
 
@@ -382,8 +382,9 @@ WITH p AS (SELECT p.*, t.patient_id IS NOT NULL AS train FROM patients p
 l AS ({' UNION ALL '.join(f"SELECT patient_id, train, '{c}' AS {COLUMN_ID}, {c} AS raw FROM p" for c in LABS)}),
 q AS (SELECT "column", quantile_cont(raw, 0.5) AS med, quantile_cont(raw, 0.01) AS lo, quantile_cont(raw, 0.99) AS hi
       FROM l WHERE train AND raw IS NOT NULL GROUP BY "column"),
-m AS (SELECT "column", avg(least(greatest(raw, lo), hi)) AS mean, stddev_pop(least(greatest(raw, lo), hi)) AS std
-      FROM l JOIN q USING ("column") WHERE train AND raw IS NOT NULL GROUP BY "column")
+m AS (SELECT "column", avg(x) AS mean, stddev_pop(x) AS std
+      FROM (SELECT "column", least(greatest(coalesce(raw, med), lo), hi) AS x FROM l JOIN q USING ("column") WHERE train)
+      GROUP BY "column")
 SELECT patient_id, "column", raw,
        (least(greatest(coalesce(raw, med), lo), hi) - mean) / CASE WHEN std = 0 OR std IS NULL THEN 1 ELSE std END AS standard,
        train

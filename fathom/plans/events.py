@@ -340,9 +340,14 @@ def version_view(table: DataFrame) -> DataFrame:
                         "num_mentions")
 
 
-def event_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's latest version, merged into an empty event table."""
-    return version_view(merge_event_versions(None, read_records(spark, data_dir)))
+def event_latest_version(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Each event's latest version. The newest file is merged into the stored versions of all files before it,
+    in ``table_path`` (a new folder below the shared one by default)."""
+    records = read_records(spark, data_dir)
+    newest = F.lit(records.agg(F.max("source_file")).first()[0])
+    table_path = table_path or new_run_dir(spark, "event-versions")
+    merge_event_versions(None, records.where(F.col("source_file") < newest)).write.parquet(table_path)
+    return version_view(merge_event_versions(spark.read.parquet(table_path), records.where(F.col("source_file") >= newest)))
 
 
 EVENT_LATEST_VERSION_SQL = f"""

@@ -46,7 +46,8 @@ def forecasts_with_horizon_return(spark: SparkSession, data_dir: str, models, va
     joined = fc.join(start, ["instrument_id", "forecast_date"])
     joined = joined.withColumn("_posh", F.col("_pos0") + F.col("horizon_days"))
     joined = joined.join(end, ["instrument_id", "_posh"])
-    return joined.withColumn("y", F.col("_ch") / F.col("_c0") - 1.0).drop("_pos0", "_posh", "_c0", "_ch")
+    return joined.withColumn("y", F.try_divide("_ch", "_c0") - 1.0).where(F.col("y").isNotNull()) \
+        .drop("_pos0", "_posh", "_c0", "_ch")
 
 
 def forecasts_with_next_return(spark: SparkSession, data_dir: str, models, value: str,
@@ -66,7 +67,7 @@ def forecasts_with_next_return(spark: SparkSession, data_dir: str, models, value
     nxt = closes.withColumn("_next", F.lead("close").over(ordered("instrument_id", "trade_date")))
     nxt = nxt.select("instrument_id", F.col("trade_date").alias("forecast_date"), "close", "_next")
     joined = fc.join(nxt, ["instrument_id", "forecast_date"]).where(F.col("_next").isNotNull())
-    return joined.withColumn("r", F.col("_next") / F.col("close") - 1.0).drop("_next")
+    return joined.withColumn("r", F.try_divide("_next", "close") - 1.0).where(F.col("r").isNotNull()).drop("_next")
 
 
 # SQL pieces shared by the oracles below.
@@ -175,7 +176,7 @@ def bid_ask_backtest(spark: SparkSession, data_dir: str, cost=0.001,
     With ``accounting="trade_and_daily"`` a day that holds the position
     also earns ±(close / previous close - 1), so a trade's move is counted
     both daily and on exit; ``"realized"`` books only the closed trades.
-    Days without both quotes are left out.
+    Days without a price and both quotes above 0 are left out; the first day holds nothing and earns 0.
     """
     if accounting not in ("trade_and_daily", "realized"):
         raise ValueError("accounting must be 'trade_and_daily' or 'realized'")
@@ -185,12 +186,12 @@ def bid_ask_backtest(spark: SparkSession, data_dir: str, cost=0.001,
           .agg(F.min_by(F.struct("instrument_id", "prob_up"), F.col("instrument_id")).alias("_f"))
           .select("run_id", F.col("forecast_date").alias("trade_date"), "_f.instrument_id", "_f.prob_up"))
     quotes = read_clean_closes(spark, data_dir, extra=("bid", "ask")).where(
-        F.col("bid").isNotNull() & F.col("ask").isNotNull() & ~F.isnan("bid") & ~F.isnan("ask"))
+        (F.col("close") > 0) & (F.col("bid") > 0) & (F.col("ask") > 0) & ~F.isnan("bid") & ~F.isnan("ask"))
     df = fc.join(quotes, ["instrument_id", "trade_date"])
     w = ordered("run_id", "trade_date")
     df = df.withColumn("signal", F.when(F.col("prob_up") >= 0.5, 1).otherwise(-1))
-    df = df.withColumn("position", F.lag("signal").over(w)).where(F.col("position").isNotNull())
-    df = df.withColumns({"_prev_pos": F.lag("position").over(w), "_prev_close": F.lag("close").over(w)})
+    df = df.withColumn("position", F.coalesce(F.lag("signal").over(w), F.lit(0)))
+    df = df.withColumns({"_prev_pos": F.nullif(F.lag("position").over(w), F.lit(0)), "_prev_close": F.lag("close").over(w)})
     switch = F.col("_prev_pos").isNotNull() & (F.col("position") != F.col("_prev_pos"))
     opened = F.col("_prev_pos").isNull() | switch
     entry_px = F.when(F.col("position") == 1, F.col("ask")).otherwise(F.col("bid"))

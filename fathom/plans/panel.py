@@ -267,22 +267,22 @@ def panel_crowding_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_profile(df: DataFrame, min_obs: int = 50) -> DataFrame:
-    """Per allocation, over rows with a latest return: count, sample std,
-    Sharpe-like ratio, lag-1 autocorrelation in date order, mean turnover,
-    volume presence and market beta and alpha (1 and 0 below ``min_obs``).
+    """Per allocation, over all its rows: lag-1 autocorrelation of the latest return in
+    date order, mean turnover and volume presence; over its rows with a latest return: count, sample
+    std, Sharpe-like ratio and market beta and alpha (1 and 0 below ``min_obs``).
 
     The market mean is a window by date; the autocorrelation lag and the
     per-allocation aggregate share one shuffle on the allocation.
     """
-    rows = df.where(F.col("ret_1").isNotNull()).select(
-        "allocation", H.ts_number().alias("_t"), F.col("ret_1").alias("x"), "median_daily_turnover",
+    rows = df.select(
+        "allocation", "ts", "row_id", H.ts_number().alias("_t"), F.col("ret_1").alias("x"), "median_daily_turnover",
         F.col("signed_volume_1").isNotNull().cast("double").alias("_vol"))
     market = df.groupBy("ts").agg(F.avg("ret_1").alias("mkt"))
-    rows = rows.join(market.select(H.ts_number().alias("_t"), "mkt"), "_t")
-    rows = rows.withColumn("_prev", F.lag("x").over(Window.partitionBy("allocation").orderBy("_t")))
+    rows = rows.join(market, "ts").withColumn("mkt", F.when(F.col("x").isNotNull(), F.col("mkt")))
+    rows = rows.withColumn("_prev", F.lag("x").over(Window.partitionBy("allocation").orderBy("_t", "row_id")))
     agg = rows.groupBy("allocation").agg(
         F.count("x").alias("n"), F.stddev_samp("x").alias("std"), F.avg("x").alias("_mean"),
-        F.count(F.when(F.col("_prev").isNotNull(), 1)).alias("_pairs"), pearson("x", "_prev").alias("_ac1"),
+        F.count(F.when(F.col("x").isNotNull() & F.col("_prev").isNotNull(), 1)).alias("_pairs"), pearson("x", "_prev").alias("_ac1"),
         F.avg("median_daily_turnover").alias("mean_turnover"), F.avg("_vol").alias("_vol_share"),
         F.covar_samp("x", "mkt").alias("_cov"), F.var_samp("mkt").alias("_vm"), F.avg("mkt").alias("_mm"))
     beta = F.when(F.col("n") >= min_obs, F.col("_cov") / (F.col("_vm") + EPS)).otherwise(1.0)
@@ -303,13 +303,13 @@ TS_NUMBER_SQL = "CAST(regexp_extract(ts, '(\\d+)\\s*$', 1) AS INTEGER)"
 
 PANEL_ENTITY_PROFILE_SQL = f"""
 WITH m AS (SELECT ts, avg(ret_1) AS mkt FROM allocation_panel GROUP BY ts),
-r AS (SELECT p.allocation, {TS_NUMBER_SQL} AS t, p.ret_1 AS x, p.median_daily_turnover,
-             CASE WHEN p.signed_volume_1 IS NOT NULL THEN 1.0 ELSE 0.0 END AS vol, m.mkt
-      FROM allocation_panel p JOIN m USING (ts) WHERE p.ret_1 IS NOT NULL),
-l AS (SELECT *, lag(x) OVER (PARTITION BY allocation ORDER BY t) AS prev FROM r),
+r AS (SELECT p.allocation, p.row_id, {TS_NUMBER_SQL} AS t, p.ret_1 AS x, p.median_daily_turnover,
+             CASE WHEN p.signed_volume_1 IS NOT NULL THEN 1.0 ELSE 0.0 END AS vol, CASE WHEN p.ret_1 IS NOT NULL THEN m.mkt END AS mkt
+      FROM allocation_panel p JOIN m USING (ts)),
+l AS (SELECT *, lag(x) OVER (PARTITION BY allocation ORDER BY t, row_id) AS prev FROM r),
 a AS (SELECT allocation, count(x) AS n, stddev_samp(x) AS std, avg(x) AS mean_x,
-        count(prev) AS pairs, covar_pop(CASE WHEN prev IS NOT NULL THEN x END, prev)
-          / nullif(stddev_pop(CASE WHEN prev IS NOT NULL THEN x END) * stddev_pop(prev), 0) AS ac1,
+        count(x + prev) AS pairs, covar_pop(x, prev)
+          / nullif(stddev_pop(CASE WHEN prev IS NOT NULL THEN x END) * stddev_pop(CASE WHEN x IS NOT NULL THEN prev END), 0) AS ac1,
         avg(median_daily_turnover) AS mean_turnover, avg(vol) AS vol_share,
         covar_samp(x, mkt) AS cov, var_samp(mkt) AS vm, avg(mkt) AS mm FROM l GROUP BY allocation)
 SELECT allocation, n, std, mean_x / (std + 1e-8) AS sharpe, CASE WHEN pairs >= 3 THEN ac1 END AS ac1, mean_turnover,

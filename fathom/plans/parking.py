@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.safe import chi2_sf
+from fathom.operators.asof import asof_best
 from fathom.operators.regression import gram, solve_gram
 from fathom.sources.prices import read_clean_closes
 from fathom.sources.tables import read_table
@@ -129,7 +130,7 @@ def occupancy_granger_test(spark: SparkSession, data_dir: str, instrument_id: in
     else:
         closes = closes.where(F.col("instrument_id") == instrument_id)
     w = Window.partitionBy("instrument_id").orderBy("trade_date")
-    rets = closes.select("trade_date", (F.col("close") / F.lag("close").over(w) - 1.0).alias("y"))
+    rets = closes.select("trade_date", (F.try_divide("close", F.lag("close").over(w)) - 1.0).alias("y"))
     joined = rets.where(F.col("y").isNotNull()).join(occ, "trade_date")
     return granger(joined, "trade_date", "x", "y", max_lag)
 
@@ -160,10 +161,10 @@ def parking_signal_dataset(spark: SparkSession, data_dir: str, instrument_id: in
 
     Occupancy is put on a continuous daily calendar and interpolated; a
     monthly macro series (first releases, the first monthly series unless
-    given) is carried to every day of its month and forward; an instrument's
+    given) is carried forward from the day each value is published; an instrument's
     clean closes (the one with most clean days unless given) are resampled to
-    weeks ending Sunday with the weekly return and next week's direction,
-    and carried to the days of the week. The inner merge gets occupancy lags,
+    weeks ending Sunday, whose close and return are carried forward from that Sunday on. The label tells whether the
+    week after it closes higher. The merge gets occupancy lags,
     a trailing mean and the weekday. All three inputs are aggregated to at
     most one row per day before any window, so the unpartitioned windows see
     a calendar-bounded series.
@@ -183,10 +184,10 @@ def parking_signal_dataset(spark: SparkSession, data_dir: str, instrument_id: in
         monthly = monthly.join(F.broadcast(pick), "series_id")
     else:
         monthly = monthly.where(F.col("series_id") == series_id)
-    sentiment = monthly.select(F.col("observation_date").alias("_month"), F.col("first_value").alias("_sent"))
-    daily = daily.withColumn("_month", F.trunc("date", "month")).join(sentiment, "_month", "left")
-    fill = Window.partitionBy(F.lit(0)).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    daily = daily.withColumn("sentiment", F.last("_sent", ignorenulls=True).over(fill)).drop("_month", "_sent")
+    carry = lambda events, at, payload: asof_best(
+        days.withColumn("_k", F.lit(0)), events.withColumn("_k", F.lit(0)), "_k", "date", at, F.col(payload[-1]),
+        {c: F.col(c) for c in payload[:-1]}).drop("_k")
+    daily = daily.join(carry(monthly.withColumnRenamed("first_value", "sentiment"), "published", ["sentiment", "observation_date"]), "date")
 
     closes = read_clean_closes(spark, data_dir)
     if instrument_id is None:
@@ -199,15 +200,15 @@ def parking_signal_dataset(spark: SparkSession, data_dir: str, instrument_id: in
         F.max_by("close", "trade_date").alias("close"))
     ww = Window.partitionBy(F.lit(0)).orderBy("week_end")
     weekly = weekly.withColumns({
-        "weekly_return": F.col("close") / F.lag("close").over(ww) - 1.0,
+        "weekly_return": F.try_divide("close", F.lag("close").over(ww)) - 1.0,
         "price_direction": F.when(F.lead("close").over(ww).isNotNull(),
                                   (F.lead("close").over(ww) > F.col("close")).cast("int"))})
-    daily = daily.withColumn("week_end", F.next_day(F.date_sub("date", 1), "Sun")).join(weekly, "week_end")
+    daily = daily.join(carry(weekly, "week_end", ["close", "weekly_return", "price_direction", "week_end"]), "date")
     dw = Window.partitionBy(F.lit(0)).orderBy("date")
     daily = daily.withColumns({
         **{f"occupancy_lag{k}": F.lag("occupancy", k).over(dw) for k in range(1, lags + 1)},
         f"occupancy_mean{window}": F.avg("occupancy").over(dw.rowsBetween(-(window - 1), 0)),
         "day_of_week": F.weekday("date")})
-    return daily.where(F.col("occupancy").isNotNull() & F.col("sentiment").isNotNull()).select(
+    return daily.where(F.col("occupancy").isNotNull() & F.col("sentiment").isNotNull() & F.col("close").isNotNull()).select(
         "date", "occupancy", *[f"occupancy_lag{k}" for k in range(1, lags + 1)], f"occupancy_mean{window}",
         "day_of_week", "sentiment", "close", "weekly_return", "price_direction")

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathom.functions.safe import NORMAL_Q01, SQRT_252, pearson
+from fathom.functions.safe import NORMAL_Q01, SQRT_252, first_share, pearson
 from fathom.operators import backtest as bt
 from fathom.operators.regression import coefficients_wide, fit_ols, predict
 from fathom.operators.risk import kupiec_columns, var_es
 from fathom.operators.timeseries import (add_returns, calendar_features, direction_label, ordered,
                                          rows)
+from fathom.session import new_run_dir
 from fathom.sources.prices import merge_price_loads, read_clean_closes
 from fathom.sources.tables import read_table
 
@@ -57,10 +58,19 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merge
 
 
-def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_upsert(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
     """The clean daily price table: the latest load per (instrument, day), symbols
-    trimmed and upper-cased, NaN closes as NULL."""
-    return merge_price_loads(None, read_table(spark, data_dir, "price_history"))
+    trimmed and upper-cased, NaN closes as NULL.
+
+    As in a nightly run, the loads of the last night are merged into the table of all loads before it,
+    which is stored in ``target_path`` (a new folder below the shared one by default).
+    """
+    loads = read_table(spark, data_dir, "price_history")
+    night = F.to_date("loaded_at")
+    last = F.lit(loads.agg(F.max(night)).first()[0])
+    target_path = target_path or new_run_dir(spark, "daily-prices")
+    merge_price_loads(None, loads.where(night < last)).write.parquet(target_path)
+    return merge_price_loads(spark.read.parquet(target_path), loads.where(night >= last))
 
 
 PRICE_HISTORY_UPSERT_SQL = """
@@ -899,7 +909,7 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str, fit_share=0.7, min_
     w = ordered(KEY, TS)
     lr = (lr.withColumn("idx", F.row_number().over(w) - 1)
             .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(KEY))))
-    fit_rows = lr.where(F.col("idx") < F.floor(F.col("n") * fit_share)).select(
+    fit_rows = lr.where(F.col("idx") < first_share(F.col("n"), fit_share)).select(
         KEY, "idx", (F.col("log_return") * 100.0).alias("x"))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -939,7 +949,7 @@ def garch_forecast_backtest(spark: SparkSession, data_dir: str, fit_share=0.7, m
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(TS)
         x = pdf["x"].to_numpy(dtype=float)
-        n_fit = int(np.floor(len(x) * fit_share))
+        n_fit = first_share(len(x), fit_share)
         if n_fit < min_fit or n_fit >= len(x):
             return pd.DataFrame(columns=[f.name for f in GARCH_FORECAST_SCHEMA.fields])
         omega, alpha, beta = fit_garch11(x[:n_fit])

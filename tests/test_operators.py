@@ -141,8 +141,8 @@ def test_bid_ask_accounting(spark, tmp_path):
     spark.createDataFrame(fc, FORECAST_SCHEMA).write.parquet(str(tmp_path / "model_forecasts.parquet"))
     got = bid_ask_backtest(spark, str(tmp_path), cost=0.001).first()
     entry = quotes[1][1]
-    rets = [0.0, closes[2] / closes[1] - 1, quotes[3][0] / entry - 1 - 0.001, -(closes[4] / closes[3] - 1)]
-    assert got["trades"] == 1 and got["n_days"] == 4
+    rets = [0.0, 0.0, closes[2] / closes[1] - 1, quotes[3][0] / entry - 1 - 0.001, -(closes[4] / closes[3] - 1)]
+    assert got["trades"] == 1 and got["n_days"] == 5
     assert got["total_return_pct"] == pytest.approx(100 * (math.prod(1 + r for r in rets) - 1), rel=1e-9)
 
 
