@@ -823,51 +823,60 @@ def _garch_nll(params, e, var0):
     return 0.5 * np.sum(np.log(2 * np.pi * s) + e ** 2 / s)
 
 
+class GarchLikelihood:
+    """The negative log-likelihood of a series under GARCH(1,1) with constant mean.
+
+    Its arguments are free: ω = exp(a), α = σ(b)·σ(c), β = σ(b)·(1-σ(c)), so α + β < 1, and the mean.
+    """
+
+    def __init__(self, r: np.ndarray):
+        self.r = np.asarray(r, dtype=float)
+        self.variance = float(np.var(self.r, ddof=1))
+
+    @staticmethod
+    def parameters(z: np.ndarray) -> tuple[float, float, float, float]:
+        """Mean, ω, α and β."""
+        persistence, share = 1.0 / (1.0 + np.exp(-np.asarray(z[1:3])))
+        return z[3], float(np.exp(z[0])), persistence * share, persistence * (1.0 - share)
+
+    def __call__(self, z: np.ndarray) -> float:
+        mu, omega, alpha, beta = self.parameters(z)
+        return _garch_nll((omega, alpha, beta), self.r - mu, self.variance)
+
+    def starts(self) -> list[np.ndarray]:
+        """A small grid of persistence and share of the latest shock."""
+        return [np.array([np.log(max(self.variance * (1.0 - p), 1e-12)), np.log(p / (1 - p)), np.log(s / (1 - s)), float(np.mean(self.r))])
+                for p in (0.9, 0.97, 0.6) for s in (0.1, 0.3)]
+
+
+def start_garch(r: np.ndarray) -> np.ndarray:
+    """Likeliest arguments, searched from the two likeliest places of the grid."""
+    f = GarchLikelihood(r)
+    tried = [_nelder_mead(f, z, iters=600, tol=1e-9) for z in sorted(f.starts(), key=f)[:2]]
+    return _nelder_mead(f, min(tried, key=lambda t: t[1])[0], iters=600, tol=1e-9)[0]
+
+
+def maximize_from(r: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Likeliest arguments close to ``z``, those of almost the same series."""
+    return _nelder_mead(GarchLikelihood(r), z, iters=200, tol=1e-8, spread=0.1)[0]
+
+
 def fit_garch11(r: np.ndarray):
-    """Maximum-likelihood GARCH(1,1) with constant mean on one series.
+    """Maximum-likelihood GARCH(1,1) with constant mean on one series: ω, α and β.
 
-    Nelder-Mead on an unconstrained reparameterisation
-    (ω = exp(a), α = σ(b)·σ(c), β = σ(b)·(1-σ(c)), so α + β < 1), started from
-    a small grid; the mean is profiled out at the sample mean after the first
-    pass and refined jointly.
+    Nelder-Mead from every place of a small grid, refined from the best result.
     """
-    r = np.asarray(r, dtype=float)
-    var0 = float(np.var(r, ddof=1))
-
-    def sig(v):
-        return 1.0 / (1.0 + np.exp(-v))
-
-    def unpack(z):
-        mu = z[3]
-        omega = float(np.exp(z[0]))
-        pers = sig(z[1])
-        share = sig(z[2])
-        return mu, omega, pers * share, pers * (1.0 - share)
-
-    def objective(z):
-        mu, omega, alpha, beta = unpack(z)
-        return _garch_nll((omega, alpha, beta), r - mu, var0)
-
-    best = None
-    for pers in (0.9, 0.97, 0.6):
-        for share in (0.1, 0.3):
-            omega = var0 * (1.0 - pers)
-            z0 = np.array([np.log(max(omega, 1e-12)), np.log(pers / (1 - pers)),
-                           np.log(share / (1 - share)), float(np.mean(r))])
-            z, f = _nelder_mead(objective, z0)
-            if best is None or f < best[1]:
-                best = (z, f)
-    z, _ = _nelder_mead(objective, best[0], iters=4000)
-    _, omega, alpha, beta = unpack(z)
-    return omega, alpha, beta
-
-
-def _nelder_mead(f, x0, iters=1500, tol=1e-10):
+    f = GarchLikelihood(r)
+    best = min((_nelder_mead(f, z) for z in f.starts()), key=lambda t: t[1])
+    return GarchLikelihood.parameters(_nelder_mead(f, best[0], iters=4000)[0])[1:]
+
+
+def _nelder_mead(f, x0, iters=1500, tol=1e-10, spread=1.0):
     n = len(x0)
     simplex = [np.array(x0, dtype=float)]
     for i in range(n):
         x = np.array(x0, dtype=float)
-        x[i] += 0.5 if x[i] == 0 else 0.25 * abs(x[i]) + 0.1
+        x[i] += spread * (0.5 if x[i] == 0 else 0.25 * abs(x[i]) + 0.1)
         simplex.append(x)
     vals = [f(x) for x in simplex]
     for _ in range(iters):
