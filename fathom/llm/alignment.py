@@ -23,6 +23,7 @@ no tokens: their figures are 0. Rows that repeat an id are aligned and counted o
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import defaultdict
@@ -45,9 +46,11 @@ from fathom.sources.tables import read_table
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned together. Common words are aligned once per step, so steps are long.
-STEP_BYTES = 8_000_000
-#: Pieces that a tokenizer gets at once, and those that are one text to the first.
-PART, TOGETHER = 20_000, 500
+STEP_BYTES = 5_000_000
+#: Pieces that a tokenizer gets at once.
+PART = 5_000
+#: How byte-level vocabularies of this kind split texts into words before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text bytes for which there is one bucket of pairs, and the fewest buckets.
 BUCKET_BYTES, MIN_BUCKETS = 16_000_000, 64
 SPACE = "▁"  # stands for a space in the second vocabulary
@@ -56,18 +59,21 @@ FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
 class Tokenizers:
-    """Both tokenizers, and the bytes of each of their tokens. Control strings inside texts are plain text to both."""
+    """Both tokenizers, and the bytes of each of their tokens. Control strings inside texts are plain text to both.
+
+    The first is given as a tokenizer file (JSON) whose tokens are numbered in the order of their merges.
+    """
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.first = Tokenizer.from_str(first)
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_proto=second)
+        spec = json.loads(first)
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
-        names = {i: bytes(letters[c] for c in name) for name, i in self.first.get_vocab().items()}
+        control = {t["content"] for t in spec["added_tokens"]}
+        names = {i: bytes(letters[c] for c in name) for name, i in spec["model"]["vocab"].items() if name not in control}
+        self.first = Encoding("first", pat_str=WORD_PATTERN, mergeable_ranks={name: i for i, name in names.items()}, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("the second vocabulary has tokens with a space after other characters")
@@ -83,13 +89,9 @@ class Tokenizers:
         would join the next space, so such a piece ends a text.
         """
         cuts = [i + 1 for i, p in enumerate(pieces) if not p or p[-1].isspace()]
-        cuts = sorted({0, len(pieces), *cuts, *range(0, len(pieces), TOGETHER)})
-        ids = [np.empty(0, np.int64)]
-        for lo in range(0, len(cuts) - 1, PART // TOGETHER):
-            part = cuts[lo:lo + PART // TOGETHER + 1]
-            texts = [" " + " ".join(pieces[a:b]) for a, b in zip(part, part[1:])]
-            ids += [np.array(e.ids, np.int64) for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate(ids)
+        cuts = sorted({0, len(pieces), *cuts, *range(0, len(pieces), PART)})
+        ids = np.concatenate([np.empty(0, np.int64), *(np.array(self.first.encode_ordinary(" " + " ".join(pieces[a:b])), np.int64)
+                                                       for a, b in zip(cuts, cuts[1:]))])
         ends = np.cumsum(pc.binary_length(self.bytes[0].take(pa.array(ids))).to_numpy())
         return ids, np.diff(np.searchsorted(ends, np.cumsum([0] + [len(p.encode()) + 1 for p in pieces]), side="right"))
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Products that one step of a multiplication expands at once.
-BLOCK = 2_000_000
+BLOCK = 500_000
 
 
 class Csr(NamedTuple):
