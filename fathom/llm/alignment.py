@@ -38,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import by_size
+from fathom.llm.batches import by_size, releasing
 from fathom.llm.bpe import byte_letters
 from fathom.llm.frames import stored
 from fathom.llm.sparse import Csr, from_entries, multiply
@@ -215,7 +215,7 @@ def token_groups(docs: DataFrame, first_path: str, second_path: str) -> DataFram
                     yield pa.RecordBatch.from_arrays([pa.array([doc.as_py()], pa.int64()), pa.array([group_text(step, i).decode()])],
                                                      ["doc_id", "groups"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, groups string")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), "doc_id long, groups string")
 
 
 def _aligned_steps(docs: DataFrame, shared, buckets: int) -> DataFrame:
@@ -227,30 +227,33 @@ def _aligned_steps(docs: DataFrame, shared, buckets: int) -> DataFrame:
     schema = pa.schema([("step", pa.int64()), ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())),
                         ("digests", pa.list_(pa.string())), *((p, pa.binary()) for p in parts)])
 
+    def rows_of(part: pa.RecordBatch, number: int, tokenizers: Tokenizers) -> pa.RecordBatch:
+        step = align_texts(part.column("text").to_pylist(), tokenizers)
+        links, pairs, words = step.pieces.links, step.pieces.pairs, step.words
+        n = np.bincount(multiply(words, links).columns, minlength=len(pairs)).astype(np.int32)
+        figures = np.stack([words.times(f) for f in step.pieces.figures.T])
+        digests = [hashlib.sha256(group_text(step, i)).hexdigest() if len(o) else "" for i, o in enumerate(step.order)]
+        arrays = (figures, words.starts, words.columns, words.values.astype(np.int32),
+                  links.starts.astype(np.int32), links.columns, links.values.astype(np.int32), pairs)
+        rows = [{"step": number, "bucket": -1, "ids": part.column("doc_id").to_pylist(), "digests": digests,
+                 **{p: x.tobytes() for p, x in zip(parts, arrays)}}]
+        bucket = _buckets(pairs, buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows += [{"step": number, "bucket": b, "pairs": pairs[mine].tobytes(), "n": n[mine].tobytes()}
+                 for b in np.flatnonzero(np.diff(cuts)).tolist() for mine in [order[cuts[b]:cuts[b + 1]]]]
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+
     def run(batches):
         tokenizers = _tokenizers(*shared.value)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in by_size(batch, step_bytes=STEP_BYTES):
-                step = align_texts(part.column("text").to_pylist(), tokenizers)
-                links, pairs, words = step.pieces.links, step.pieces.pairs, step.words
-                n = np.bincount(multiply(words, links).columns, minlength=len(pairs)).astype(np.int32)
-                figures = np.stack([words.times(f) for f in step.pieces.figures.T])
-                digests = [hashlib.sha256(group_text(step, i)).hexdigest() if len(o) else "" for i, o in enumerate(step.order)]
-                arrays = (figures, words.starts, words.columns, words.values.astype(np.int32),
-                          links.starts.astype(np.int32), links.columns, links.values.astype(np.int32), pairs)
-                rows = [{"step": number, "bucket": -1, "ids": part.column("doc_id").to_pylist(), "digests": digests,
-                         **{p: x.tobytes() for p, x in zip(parts, arrays)}}]
-                bucket = _buckets(pairs, buckets)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows += [{"step": number, "bucket": b, "pairs": pairs[mine].tobytes(), "n": n[mine].tobytes()}
-                         for b in np.flatnonzero(np.diff(cuts)).tolist() for mine in [order[cuts[b]:cuts[b + 1]]]]
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                yield rows_of(part, number, tokenizers)
                 number += 1
 
     return stored(docs.select("doc_id", "text").mapInArrow(
-        run, "step long, bucket int, ids array<long>, digests array<string>, " + ", ".join(f"{p} binary" for p in parts)), "aligned")
+        releasing(run), "step long, bucket int, ids array<long>, digests array<string>, " + ", ".join(f"{p} binary" for p in parts)), "aligned")
 
 
 def _total(key, group):
@@ -314,7 +317,7 @@ def link_scores(docs: DataFrame, first_path: str, second_path: str) -> DataFrame
 
     replies = answers.where("step is not null").groupBy("step").agg(F.collect_list(F.struct("bucket", "totals")).alias("replies"))
     return steps.where("bucket < 0").drop("bucket", "n").join(replies, "step", "left").mapInArrow(
-        score, "doc_id long, " + ", ".join(f"{f} long" for f in (*FIGURES, "n_best", "count_sum")) + ", digest string")
+        releasing(score), "doc_id long, " + ", ".join(f"{f} long" for f in (*FIGURES, "n_best", "count_sum")) + ", digest string")
 
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,22 @@ import pyarrow.compute as pc
 STEP_BYTES = 3_000_000
 
 
+def releasing(work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work`` for ``mapInArrow`` that gives its memory back when a task ends.
+
+    Spark keeps Python workers for later tasks, and freed memory stays with them. On a busy executor, idle workers could else hold
+    more than those at work.
+    """
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+    return run
+
+
 def by_size(batch: pa.RecordBatch, column: str = "text", step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts have about ``step_bytes`` bytes."""
     start, total = 0, 0
