@@ -14,19 +14,24 @@ import pyarrow.compute as pc
 STEP_BYTES = 3_000_000
 
 
-def releasing(work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """``work`` for ``mapInArrow`` that gives its memory back when a task ends.
+def release_memory() -> None:
+    """Give freed memory back to the machine. Python workers would else keep what their largest step needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
 
-    Spark keeps Python workers for later tasks, and freed memory stays with them. On a busy executor, idle workers could else hold
-    more than those at work.
-    """
+def releasing(work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work`` for ``mapInArrow`` that releases memory after each batch it returns, and when a task ends: Spark keeps
+    workers for later tasks, and idle ones could hold more than those at work."""
     @wraps(work)
     def run(batches):
-        yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
-        if trim:
-            trim(0)
+        for found in work(batches):
+            yield found
+            del found
+            release_memory()
+        release_memory()
     return run
 
 
