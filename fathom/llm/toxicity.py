@@ -40,7 +40,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import by_size
+from fathom.llm.batches import by_size, releasing
 from fathom.llm.frames import stored
 from fathom.llm.hashing import stretch_hashes
 from fathom.sources.tables import read_table
@@ -55,6 +55,8 @@ DISCOUNT = 0.75
 #: Counts that the shared backoff adds to each context, so that a context needs some occurrences to speak for a class.
 BACKOFF_COUNTS = 8.0
 SLOT_BITS = 21
+#: Text bytes that are scored at a time, and counts that a task adds up before it passes them on.
+STEP_BYTES, HELD_COUNTS = 1_000_000, 1_000_000
 FOLDS = 5
 #: Place of the counts of all documents, after the ordinary and the toxic ones.
 ALL = 2
@@ -166,8 +168,8 @@ def document_evidence(evidence: np.ndarray, doc: np.ndarray, n_docs: int) -> np.
     return np.log1p(100 * np.bincount(doc, np.maximum(evidence - CLEAR, 0), n_docs) / np.maximum(n, 1))
 
 
-def _count_contexts(batches):
-    """Rows (toxic, longer, context, pair, n) of texts; ``pair`` is the last and the next byte."""
+def _step_counts(batches):
+    """Rows (toxic, longer, context, pair, n) of texts, by step; ``pair`` is the last and the next byte."""
     for batch in batches:
         for part in by_size(batch):
             words = find_words(part.column("text"))
@@ -189,10 +191,31 @@ def _count_contexts(batches):
                      pa.array(np.bincount(key, n).astype(np.int64))], ["toxic", "longer", "context", "pair", "n"])
 
 
+def _count_contexts(batches):
+    """The counts of all steps of a task, added up as long as they are few enough to hold."""
+    def added(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        return iter(rows.group_by(["toxic", "longer", "context", "pair"], use_threads=False).aggregate([("n", "sum")])
+                    .rename_columns(rows.column_names).combine_chunks().to_batches())
+
+    held, n = [], 0
+    for counts in _step_counts(batches):
+        held.append(counts)
+        n += counts.num_rows
+        if n > HELD_COUNTS:
+            held = list(added(held))
+            n = sum(h.num_rows for h in held)
+            if n > HELD_COUNTS // 2:
+                yield from held
+                held, n = [], 0
+    if held:
+        yield from added(held)
+
+
 def count_contexts(texts: DataFrame) -> DataFrame:
     """How often each byte follows each context in ``texts`` (text, toxic)."""
     return (texts.select("text", "toxic")
-            .mapInArrow(_count_contexts, "toxic int, longer long, context long, pair int, n long")
+            .mapInArrow(releasing(_count_contexts), "toxic int, longer long, context long, pair int, n long")
             .groupBy("toxic", "longer", "context", "pair").agg(F.sum("n").alias("n")))
 
 
@@ -220,15 +243,10 @@ def _fill(tables: np.ndarray, seen: DataFrame) -> None:
 def fit_model(labelled: DataFrame, docs: DataFrame) -> Model:
     """Class counts of ``labelled`` (text, toxic) and the shared backoff from all ``docs`` (text)."""
     tables = np.zeros((3, 3, 1 << SLOT_BITS), np.float32)
-    _fill(tables, count_contexts(labelled))
-    known = docs.sparkSession.sparkContext.broadcast(tables[1].any(axis=0))
-
-    def known_only(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(known.value[slot(batch.column("context").to_numpy().view(np.uint64))]))
-
+    classes = stored(count_contexts(labelled), "toxicity-classes")
+    _fill(tables, classes)
     seen = stored(count_contexts(docs.select("text", F.lit(ALL).alias("toxic"))), "toxicity-contexts")
-    _fill(tables, seen.mapInArrow(known_only, seen.schema))
+    _fill(tables, seen.join(classes.select("context").distinct(), "context", "left_semi"))
     return Model(*tables, pair_chances(seen))
 
 
@@ -249,12 +267,12 @@ def measure(docs: DataFrame, shared: Broadcast) -> DataFrame:
         tables.reshape(-1)[np.unpackbits(filled).view(bool)] = values
         model = Model(*tables, pairs)
         for batch in batches:
-            for part in by_size(batch):
+            for part in by_size(batch, step_bytes=STEP_BYTES):
                 words = find_words(part.column("text"))
                 found = document_evidence(*model.evidence(words), part.num_rows)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "evidence"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, evidence double")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), "doc_id long, evidence double")
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -311,5 +329,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` with all its columns, without the documents whose score reaches ``threshold``."""
-    toxic = score(docs, labels).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    toxic = score(docs, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
+    return docs.alias("docs").join(toxic.alias("toxic"), F.col("docs.doc_id") == F.col("toxic.doc_id"), "left_anti")
