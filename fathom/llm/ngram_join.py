@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import by_size
+from fathom.llm.batches import by_size, releasing
 from fathom.llm.components import merge_components
 from fathom.llm.frames import lookup_join, stored
 from fathom.llm.hashing import mix, stretch_hashes
@@ -43,6 +43,8 @@ COMMON_IN_STEP, MAX_COMMON = 4, 100_000
 #: Text bytes whose n-grams are hashed at a time.
 STEP_BYTES = 3_000_000
 BITMAP_WORDS = 32
+#: Bits for each n-gram of a document's own bitmap, at least.
+SKETCH_BITS = 4
 FAN_OUT = 16
 #: Documents whose sets are compared in one task, and whose bitmaps are.
 SET_CHUNK, BITMAP_CHUNK = 256, 20_000
@@ -104,6 +106,22 @@ def bitmap(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def sketch(ngrams: np.ndarray) -> np.ndarray:
+    """A bitmap as long as the set asks for, in bytes; always a power of two, so that it folds to any shorter one."""
+    bits = np.zeros(1 << max(6, (SKETCH_BITS * len(ngrams) - 1).bit_length()), bool)
+    bits[(ngrams & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits)
+
+
+def may_be_similar(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, percent: int) -> bool:
+    """Whether the sketches of two sets with ``n_a`` and ``n_b`` n-grams allow enough overlap."""
+    short = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, short)) for x in (a, b))
+    shared, in_a, in_b = (int(np.bitwise_count(x).sum(dtype=np.int64)) for x in (a & b, a, b))
+    overlap = min(n_a - in_a + shared, n_b - in_b + shared, n_a, n_b)
+    return overlap * (100 + percent) >= percent * (n_a + n_b)
+
+
 def tree_pairs(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """Pairs of rows of different components whose bitmaps and sizes allow enough overlap."""
     order = np.argsort(sizes, kind="stable")
@@ -186,7 +204,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), pa.array(counts), pa.array(every[at].view(np.int64)),
                                                   pa.nulls(len(at), pa.int64())], ["id", "n", "one", "two"])
 
-    return stored(docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "id long, n long, one long, two long"),
+    return stored(docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(releasing(run), "id long, n long, one long, two long"),
                   "ngram-sums")
 
 
@@ -198,7 +216,7 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
                 sets = [s.tobytes() for s in ngram_sets(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["id", "ngrams"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, ngrams binary")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), "id long, ngrams binary")
 
 
 def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -213,7 +231,7 @@ def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: in
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(firsts))], ["id", "keys"])
 
-    rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "id long, keys array<long>")
+    rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(releasing(run), "id long, keys array<long>")
     keys = stored(rows.dropDuplicates(["id"]).join(chosen.select("id"), "id", "left_semi")
                   .select("id", F.explode("keys").alias("key")), "first-ngrams")
     repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
@@ -264,6 +282,17 @@ def _signatures(sets: DataFrame) -> DataFrame:
     return stored(sets.mapInArrow(sign, "id long, n long, bits binary"), "signatures")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """``pairs`` (a, b) with ``columns`` of both documents, named a_… and b_…."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
+
+
 def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -289,18 +318,30 @@ def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatur
         return pa.table({"a": pa.array(pairs.max(axis=1) if len(pairs) else [], pa.int64()),
                          "b": pa.array(pairs.min(axis=1) if len(pairs) else [], pa.int64())})
 
+    def add_sketch(batches):
+        for batch in batches:
+            sets = [np.frombuffer(b, np.uint64) for b in batch.column("ngrams").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([sketch(s).tobytes() for s in sets], pa.binary())], ["id", "ngrams", "n", "sketch"])
+
+    def sift(batches):
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("a_sketch", "a_n", "b_sketch", "b_n")]
+            ok = [may_be_similar(np.frombuffer(x, np.uint8), n, np.frombuffer(y, np.uint8), m, percent) for x, n, y, m in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), pa.array(ok, pa.bool_())) for c in "ab"], ["a", "b"])
+
     def check(batches):
         for batch in batches:
-            ok = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
-                  for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            ok = [similar(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), percent)
+                  for a, b in zip(batch.column("a_ngrams"), batch.column("b_ngrams"))]
             yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), pa.array(ok, pa.bool_())) for c in "ab"], ["a", "b"])
 
     pairs = stored(rows.join(signatures, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
-    # Few sets are compared, so only these travel.
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    sets = stored(sets_of(named), "paired-sets")
-    x, y = (sets.select(F.col("id").alias(side), F.col("ngrams").alias(name)) for side, name in (("a", "x"), ("b", "y")))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "ngram-links")
+    # Bitmaps of one length say little about long documents. Sketches fit each document and take a tenth of its set's
+    # room, so they travel with the pairs first; sets follow only for pairs that are left.
+    sets = stored(sets_of(_ends(pairs)).mapInArrow(releasing(add_sketch), "id long, ngrams binary, n long, sketch binary"), "paired-sets")
+    pairs = stored(_with_both(pairs, sets, ["n", "sketch"]).mapInArrow(releasing(sift), "a long, b long"), "sifted-pairs")
+    return stored(_with_both(pairs, sets, ["ngrams"]).mapInArrow(releasing(check), "a long, b long"), "ngram-links")
 
 
 def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -339,5 +380,5 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with all its columns, one document (the smallest id) of each group of near copies."""
-    copies = similar_components(docs, n, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = similar_components(docs, n, percent).where("component_id <> doc_id").select("doc_id")
+    return docs.alias("docs").join(copies.alias("copies"), F.col("docs.doc_id") == F.col("copies.doc_id"), "left_anti")
