@@ -249,6 +249,18 @@ def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         .groupBy("bucket").applyInArrow(settle, "id long, starts array<int>")
 
 
+def _shares_anchor(pieces: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """Which of different slices have the anchor of another one. It is the same in all windows of a slice."""
+    raw = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+    hashes = stretch_hashes(raw, np.arange(len(raw) - ANCHOR + 1), ANCHOR) >> np.uint64(PLACE_BITS)
+    begins = np.cumsum(sizes) - sizes
+    anchor = hashes[begins]
+    for place in range(1, LENGTH - ANCHOR + 1):
+        anchor = np.minimum(anchor, hashes[begins + place])
+    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    return members[group] > 1
+
+
 def _covered(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFrame:
     """``id``, ``at`` and ``size``: stretches of bytes that a document with a smaller id holds too."""
     schema = pa.schema([("bucket", pa.int32()), ("id", pa.int64()), ("at", pa.int32()), ("slice", pa.binary()), ("size", pa.int32())])
@@ -286,8 +298,17 @@ def _covered(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFrame:
         code, pieces = coded.indices.to_numpy(), coded.dictionary
         first = np.full(len(pieces), np.iinfo(np.int64).max)
         np.minimum.at(first, code, ids)
-        # NUL ends a slice. Inside one, it is written as a byte that UTF-8 never uses.
         sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        # Equal windows have equal anchors: a slice that shares its anchor with no different one is lost as a whole or not at all.
+        several = _shares_anchor(pieces, sizes)
+        whole = ~several[code] & (first[code] < ids)
+        settled = pa.table({"id": pa.array(ids[whole]), "at": pa.array(at[whole]), "size": pa.array(sizes[code[whole]].astype(np.int32))})
+        if not several.any():
+            return settled
+        mine = several[code]
+        ids, at, code = ids[mine], at[mine], (np.cumsum(several) - 1)[code[mine]]
+        pieces, sizes, first = pieces.filter(pa.array(several)), sizes[several], first[several]
+        # NUL ends a slice. Inside one, it is written as a byte that UTF-8 never uses.
         ends = np.cumsum(sizes + 1) - 1
         text = np.zeros(ends[-1] + 1, np.uint8)
         raw = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
@@ -303,8 +324,9 @@ def _covered(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFrame:
         start = np.flatnonzero(lost & (~before | edge[:-1]))
         stop = np.flatnonzero(lost & (~np.r_[lost[1:], False] | edge[1:])) + 1
         row = np.searchsorted(begins, start, side="right") - 1
-        return pa.table({"id": pa.array(ids[row]), "at": pa.array((at[row] + start - begins[row]).astype(np.int32)),
-                         "size": pa.array((stop - start + LENGTH - 1).astype(np.int32))})
+        return pa.concat_tables([settled, pa.table({
+            "id": pa.array(ids[row]), "at": pa.array((at[row] + start - begins[row]).astype(np.int32)),
+            "size": pa.array((stop - start + LENGTH - 1).astype(np.int32))})])
 
     rows = stored(docs.join(anchors.groupBy("id").agg(F.collect_list("starts").alias("starts")), "id")
                   .mapInArrow(cut, "bucket int, id long, at int, slice binary, size int"), "shared-slices")
