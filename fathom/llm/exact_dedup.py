@@ -8,7 +8,7 @@ text, so two texts are one only if they are equal character by character.
 
 Defined cases: a NULL text counts as empty, and all texts without any visible
 character are copies of each other. Rows that repeat a ``doc_id`` share their
-verdict. A NULL id loses against every other id. Other columns are ignored.
+verdict; where copies are dropped, one row of them stays. A NULL id loses against every other id. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -52,8 +52,18 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, one row of each group of copies."""
-    keep = copy_groups(docs).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep_id")), "left_semi")
+    digest = F.sha2(without_white_space(F.col("docs.text")), 256)
+    kept = docs.alias("docs").join(copy_groups(docs).alias("best"), F.col("docs.doc_id").eqNullSafe(F.col("best.keep_id"))
+                                   & (digest == F.col("best.text_sha256")), "left_semi")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # A row that was read twice has its copies under one id, so only these ids need a second look.
+    is_repeated = F.col("docs.doc_id").eqNullSafe(F.col("repeated.doc_id"))
+    once, again = (kept.alias("docs").join(repeated.alias("repeated"), is_repeated, how) for how in ("left_anti", "left_semi"))
+    again = again.select(F.struct("docs.*").alias("row"), digest.alias("digest"), F.length("docs.text").alias("length")) \
+        .groupBy("row.doc_id", "digest").agg(F.max_by("row", "length").alias("row"))
+    return once.unionByName(again.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

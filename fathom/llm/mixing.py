@@ -125,10 +125,8 @@ def mix(docs: DataFrame, size: Column, weights=WEIGHTS, max_repeats: int = MAX_R
 def apply_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` with all its columns, each row as often as the mix takes it."""
     copies = mix(docs, word_count(F.col("text")), seed=seed).where("copies > 0") \
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+        .groupBy("doc_id").agg(F.max("copies").cast("int").alias("n")).select("doc_id", F.explode(F.sequence(F.lit(1), "n")))
+    return docs.alias("docs").join(copies.alias("copies"), F.col("docs.doc_id").eqNullSafe(F.col("copies.doc_id"))).select("docs.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
