@@ -40,7 +40,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import by_size, releasing
+from fathom.llm.batches import by_size, release_memory, releasing
 from fathom.llm.frames import stored
 from fathom.llm.hashing import stretch_hashes
 from fathom.sources.tables import read_table
@@ -55,8 +55,8 @@ DISCOUNT = 0.75
 #: Counts that the shared backoff adds to each context, so that a context needs some occurrences to speak for a class.
 BACKOFF_COUNTS = 8.0
 SLOT_BITS = 21
-#: Text bytes that are scored at a time, and counts that a task adds up before it passes them on.
-STEP_BYTES, HELD_COUNTS = 1_000_000, 1_000_000
+#: Text bytes that one step reads, and counts that a task adds up before it passes them on.
+STEP_BYTES, HELD_COUNTS = 1_000_000, 600_000
 FOLDS = 5
 #: Place of the counts of all documents, after the ordinary and the toxic ones.
 ALL = 2
@@ -171,7 +171,7 @@ def document_evidence(evidence: np.ndarray, doc: np.ndarray, n_docs: int) -> np.
 def _step_counts(batches):
     """Rows (toxic, longer, context, pair, n) of texts, by step; ``pair`` is the last and the next byte."""
     for batch in batches:
-        for part in by_size(batch):
+        for part in by_size(batch, step_bytes=STEP_BYTES):
             words = find_words(part.column("text"))
             toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.doc]
             hashes = stretch_hashes(words.data, words.start, words.length)
@@ -204,6 +204,7 @@ def _count_contexts(batches):
         n += counts.num_rows
         if n > HELD_COUNTS:
             held = list(added(held))
+            release_memory()
             n = sum(h.num_rows for h in held)
             if n > HELD_COUNTS // 2:
                 yield from held
