@@ -89,3 +89,13 @@ def test_long_matches_keep_their_order(spark):
                                   "match_id long, turn long, agent string, agent_action string")
     rows = games.rolling_action_rate(moves, window=2).orderBy("position").collect()
     assert [r["coop_rate"] for r in rows] == [0.5, 0.5, 0.5]
+
+
+def test_boosting_stores_no_features_that_rows_can_get_anew(spark, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+    kept, plain = [], risk.stored
+    monkeypatch.setattr(risk, "stored", lambda df, path: kept.append(df.columns) or plain(df, path))
+    df = spark.range(200).select((F.col("id") % 2).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    with_features = lambda rows: rows.withColumn("features", array_to_vector(F.array("x")))
+    out = risk.boosted_quantile(with_features(df), with_features(df), 0.5, 1, 1, 0.5, 1, cut_every=1, with_features=with_features)
+    assert out.count() == 200 and len(kept) == 2 and not any("features" in columns for columns in kept)
