@@ -91,6 +91,12 @@ def test_long_matches_keep_their_order(spark):
     assert [r["coop_rate"] for r in rows] == [0.5, 0.5, 0.5]
 
 
+def test_wide_inputs_are_spread_over_more_tasks(spark):
+    returns = spark.range(0, 2000, 1, 1).select((F.col("id") % 100).alias("instrument_id"), F.col("id").cast("double").alias("r"))
+    spread = risk.in_even_tasks(returns, numbers=100, task_bytes=100_000)
+    assert spread.rdd.getNumPartitions() == 16 and spread.count() == 2000
+
+
 def test_boosting_stores_no_features_that_rows_can_get_anew(spark, monkeypatch):
     from pyspark.ml.functions import array_to_vector
     kept, plain = [], risk.stored
