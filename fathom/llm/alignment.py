@@ -47,8 +47,8 @@ from fathom.sources.tables import read_table
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned together. Common words are aligned once per step, so steps are long.
 STEP_BYTES = 3_000_000
-#: Pieces that a tokenizer gets at once.
-PART = 5_000
+#: Pieces that a tokenizer gets at once, and that are aligned at once.
+PART, ALIGNED = 5_000, 20_000
 #: How byte-level vocabularies of this kind split texts into words before they merge bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text bytes for which there is one bucket of pairs, and the fewest buckets.
@@ -166,6 +166,17 @@ def align_pieces(pieces: list[str], tokenizers: Tokenizers) -> Pieces:
     return Pieces(whole, figures, groups, links, pairs)
 
 
+def joined_pieces(parts: list[Pieces]) -> Pieces:
+    """The pieces of all ``parts``, one part after the other, with their pairs in one list."""
+    pairs, place = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+    before = _starts([len(p.pairs) for p in parts])
+    columns = [place[n + p.links.columns].astype(np.int32) for n, p in zip(before, parts)]
+    links = Csr(_starts(np.concatenate([np.diff(p.links.starts) for p in parts])), np.concatenate(columns),
+                np.concatenate([p.links.values for p in parts]))
+    return Pieces(np.concatenate([p.whole for p in parts]), np.concatenate([p.figures for p in parts]),
+                  list(chain.from_iterable(p.groups for p in parts)), links, pairs)
+
+
 #: The space after a visible character ends a piece; other spaces stand inside or before one.
 _cut = re.compile(r"(?<=\S) ").split
 
@@ -182,7 +193,8 @@ def align_texts(texts: list[str | None], tokenizers: Tokenizers) -> Step:
     known: defaultdict[str, int] = defaultdict()
     known.default_factory = known.__len__
     order = [np.fromiter(map(known.__getitem__, _cut(t)), np.int32) if t else np.empty(0, np.int32) for t in texts]
-    pieces = align_pieces(list(known), tokenizers)
+    names = list(known)
+    pieces = joined_pieces([align_pieces(names[lo:lo + ALIGNED], tokenizers) for lo in range(0, max(len(names), 1), ALIGNED)])
     order = [o if pieces.whole[o].all() else o[:0] for o in order]
     docs = np.repeat(np.arange(len(order)), [len(o) for o in order])
     return Step(pieces, order, from_entries(docs, np.concatenate([*order, np.empty(0, np.int32)]), None, len(order)))
@@ -197,6 +209,15 @@ def _buckets(pairs: np.ndarray, buckets: int) -> np.ndarray:
     return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on: the upper bytes of small numbers are alike and compress well."""
+    return np.ascontiguousarray(numbers).reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
 def _vocabularies(docs: DataFrame, first_path: str, second_path: str):
     with open(first_path, encoding="utf-8") as first, open(second_path, "rb") as second:
         return docs.sparkSession.sparkContext.broadcast((first.read(), second.read()))
@@ -221,9 +242,10 @@ def token_groups(docs: DataFrame, first_path: str, second_path: str) -> DataFram
 def _aligned_steps(docs: DataFrame, shared, buckets: int) -> DataFrame:
     """A row per step with its documents, and a row per step and bucket with the pairs it asks for.
 
-    ``pairs`` are sorted; ``n`` says in how many documents of the step each stands.
+    ``pairs`` are sorted; ``n`` says in how many documents of the step each stands. The other numbers are packed.
     """
-    parts = ("figures", "word_starts", "words", "word_counts", "link_starts", "links", "link_counts", "pairs", "n")
+    packed = ("figures", "word_sizes", "words", "word_counts", "link_sizes", "links", "link_counts")
+    parts = (*packed, "pairs", "n")
     schema = pa.schema([("step", pa.int64()), ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())),
                         ("digests", pa.list_(pa.string())), *((p, pa.binary()) for p in parts)])
 
@@ -233,10 +255,9 @@ def _aligned_steps(docs: DataFrame, shared, buckets: int) -> DataFrame:
         n = np.bincount(multiply(words, links).columns, minlength=len(pairs)).astype(np.int32)
         figures = np.stack([words.times(f) for f in step.pieces.figures.T])
         digests = [hashlib.sha256(group_text(step, i)).hexdigest() if len(o) else "" for i, o in enumerate(step.order)]
-        arrays = (figures, words.starts, words.columns, words.values.astype(np.int32),
-                  links.starts.astype(np.int32), links.columns, links.values.astype(np.int32), pairs)
-        rows = [{"step": number, "bucket": -1, "ids": part.column("doc_id").to_pylist(), "digests": digests,
-                 **{p: x.tobytes() for p, x in zip(parts, arrays)}}]
+        arrays = (figures, np.diff(words.starts), words.columns, words.values, np.diff(links.starts), links.columns, links.values)
+        rows = [{"step": number, "bucket": -1, "ids": part.column("doc_id").to_pylist(), "digests": digests, "pairs": pairs.tobytes(),
+                 **{p: pack(x if p == "figures" else x.astype(np.int32)) for p, x in zip(packed, arrays)}}]
         bucket = _buckets(pairs, buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -302,16 +323,18 @@ def link_scores(docs: DataFrame, first_path: str, second_path: str) -> DataFrame
     def score(batches):
         highest = shared.value
         for batch in batches:
-            for row in batch.to_pylist():
-                part = lambda name, kind: np.frombuffer(row[name], kind)
-                pairs, totals = part("pairs", np.int64), np.empty(len(part("pairs", np.int64)), np.int64)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                matrix = lambda name: Csr(_starts(unpack(row[f"{name}_sizes"], np.int32)), unpack(row[f"{name}s"], np.int32),
+                                          unpack(row[f"{name}_counts"], np.int32))
+                pairs = np.frombuffer(row["pairs"], np.int64)
+                totals = np.empty(len(pairs), np.int64)
                 replies = sorted(row["replies"] or [], key=lambda r: r["bucket"])
                 totals[np.argsort(_buckets(pairs, buckets), kind="stable")] = np.concatenate(
                     [np.empty(0, np.int64), *(np.frombuffer(r["totals"], np.int64) for r in replies)])
-                links = Csr(part("link_starts", np.int32), part("links", np.int32), part("link_counts", np.int32))
-                words = Csr(part("word_starts", np.int64), part("words", np.int32), part("word_counts", np.int32))
+                links, words = matrix("link"), matrix("word")
                 best = totals == highest[pairs >> 32]
-                figures = [*part("figures", np.int64).reshape(len(FIGURES), -1), *(words.times(links.times(x)) for x in (best, totals))]
+                figures = [*unpack(row["figures"], np.int64).reshape(len(FIGURES), -1), *(words.times(links.times(x)) for x in (best, totals))]
                 yield pa.RecordBatch.from_arrays([pa.array(row["ids"], pa.int64()), *map(pa.array, figures), pa.array(row["digests"])],
                                                  ["doc_id", *FIGURES, "n_best", "count_sum", "digest"])
 

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fathom.llm import alignment
@@ -79,6 +80,28 @@ def test_scores(spark, wanted, partitions):
     assert wanted[12] == (0, 0, 0, 0, 0, 0, "")  # the second tokenizer's own sign for a space
 
 
+def test_pieces_are_aligned_a_part_at_a_time(monkeypatch):
+    with open(files()[0], encoding="utf-8") as first, open(files()[1], "rb") as second:
+        tokenizers = alignment.Tokenizers(first.read(), second.read())
+    most = []
+    align = alignment.align_pieces
+    monkeypatch.setattr(alignment, "align_pieces", lambda pieces, t: most.append(len(pieces)) or align(pieces, t))
+    texts = [*TEXTS, " ".join(f"w{i}x{i * i}" for i in range(50_000))]
+    step = alignment.align_texts(texts, tokenizers)
+    assert max(most) <= 20_000
+    whole = align(list(dict.fromkeys(p for t in texts if t for p in alignment._cut(t))), tokenizers)
+    assert step.pieces.groups == whole.groups
+    assert all((a == b).all() for a, b in zip((*step.pieces.links, step.pieces.pairs, step.pieces.figures),
+                                              (*whole.links, whole.pairs, whole.figures)))
+
+
+def test_stored_numbers_compress():
+    numbers = np.random.default_rng(2).integers(0, 20_000, 10_000).astype(np.int32)
+    packed = alignment.pack(numbers)
+    assert (alignment.unpack(packed, np.int32) == numbers).all()
+    assert len(pa.compress(packed, "snappy")) < 0.6 * len(pa.compress(numbers.tobytes(), "snappy"))
+
+
 def test_groups_as_text(spark):
     df = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(TEXTS)], SCHEMA)
     got = {r.doc_id: r.groups for r in alignment.token_groups(df, *files()).collect()}
