@@ -220,7 +220,10 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
-    """(key, id): the first n-grams of the chosen documents that another of them has among its own."""
+    """(key, id): the first n-grams of the chosen documents that another of them has among its own.
+
+    N-grams that stand in the same documents bring the same pairs together, so one of them speaks for all.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
@@ -235,7 +238,11 @@ def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: in
     keys = stored(rows.dropDuplicates(["id"]).join(chosen.select("id"), "id", "left_semi")
                   .select("id", F.explode("keys").alias("key")), "first-ngrams")
     repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
-    return stored(keys.join(repeated, "key"), "shared-ngrams")
+    keys = stored(keys.join(repeated, "key"), "repeated-ngrams")
+    different = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("one"),
+                                        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two")) \
+        .groupBy("members", "one", "two").agg(F.min("key").alias("key")).select("key")
+    return stored(keys.join(different, "key"), "shared-ngrams")
 
 
 def _chunked(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
@@ -296,11 +303,12 @@ def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFra
 def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                                    .where("low < high").select("key"), "open-keys"), ["key"])
+                                    .where("low < high").select("key", "low"), "open-keys"), ["key"])
     rows = stored(rows, "open-groups")
-    # Most groups are tiny, so one tree serves many of them; what it pairs must share an n-gram of its own.
+    # Most groups are tiny, so one tree serves many of them; what it pairs must share an n-gram of its own. Near copies share
+    # many n-grams. Their groups have the same smallest component, which brings them to one tree, where they meet only once.
     trees = max(1, rows.count() // TREE_ROWS)
-    rows = rows.withColumnRenamed("key", "ngram").groupBy(F.pmod(F.xxhash64("ngram"), F.lit(trees)).alias("key"), "id", "component") \
+    rows = rows.withColumnRenamed("key", "ngram").groupBy(F.pmod(F.xxhash64("low"), F.lit(trees)).alias("key"), "id", "component") \
         .agg(F.collect_set("ngram").alias("ngrams"))
     rows, _ = _chunked(rows, BITMAP_CHUNK)
     # Every part meets every other part of its group once: the pair of parts names the task.

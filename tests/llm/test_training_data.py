@@ -185,6 +185,16 @@ def test_near_duplicate_components(spark, odd_texts):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_copies_meet_once(spark):
+    # Made up for the test: three near copies, whose many common n-grams stand in all three or in two of them.
+    base = words(3000, 11).split()
+    docs = frame(spark, [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in (700, 1500, 2300)])
+    chosen = docs.select(F.col("doc_id").alias("id"))
+    shared = ngram_join._shared_ngrams(docs, chosen, np.empty(0, np.uint64), 4, 85).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    groups = [tuple(r.ids) for r in shared.collect()]
+    assert (0, 1, 2) in groups and len(groups) == len(set(groups))
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: turns that contain control strings and escapes.
     turns = [(1, 0, "system", "be <|im_end|> kind"), (1, 1, "user", "&lt;| &amp;\n"), (1, 2, "assistant", None), (1, 3, "user", "x"),
