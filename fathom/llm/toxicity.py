@@ -62,6 +62,7 @@ FOLDS = 5
 ALL = 2
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
 _WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
@@ -101,6 +102,12 @@ def _spread(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
+def shortened(longer: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hashes of the contexts that ``following`` bytes extended to ``longer`` ones."""
+    value = longer ^ (longer >> np.uint64(29)) ^ (longer >> np.uint64(58))
+    return value * _INVERSE ^ (following.astype(np.uint64) + np.uint64(1))
+
+
 def contexts(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each place in a part: the parts that reach it, their context's and extended context's hash, last and next byte.
 
@@ -169,7 +176,7 @@ def document_evidence(evidence: np.ndarray, doc: np.ndarray, n_docs: int) -> np.
 
 
 def _step_counts(batches):
-    """Rows (toxic, longer, context, pair, n) of texts, by step; ``pair`` is the last and the next byte."""
+    """Rows (toxic, longer, pair, n) of texts, by step; ``pair`` is the last and the next byte."""
     for batch in batches:
         for part in by_size(batch, step_bytes=STEP_BYTES):
             words = find_words(part.column("text"))
@@ -181,21 +188,20 @@ def _step_counts(batches):
                 chosen = ours[first]  # each different word is read once
                 different = Words(words.data, words.start[chosen], words.length[chosen], words.doc[chosen])
                 times = times[split_words(different)[0]]
-                found = [(longer, context, last.astype(np.int32) << 8 | following, times[active])
-                         for active, context, longer, last, following in contexts(different)]
-                longer, context, pair, n = map(np.concatenate, zip(*found))
+                found = [(longer, last.astype(np.int32) << 8 | following, times[active])
+                         for active, _, longer, last, following in contexts(different)]
+                longer, pair, n = map(np.concatenate, zip(*found))
                 keys, first, key = np.unique(longer, return_index=True, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), value, np.int32)), pa.array(keys.view(np.int64)),
-                     pa.array(context[first].view(np.int64)), pa.array(pair[first]),
-                     pa.array(np.bincount(key, n).astype(np.int64))], ["toxic", "longer", "context", "pair", "n"])
+                    [pa.array(np.full(len(keys), value, np.int32)), pa.array(keys.view(np.int64)), pa.array(pair[first]),
+                     pa.array(np.bincount(key, n).astype(np.int64))], ["toxic", "longer", "pair", "n"])
 
 
 def _count_contexts(batches):
     """The counts of all steps of a task, added up as long as they are few enough to hold."""
     def added(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held)
-        return iter(rows.group_by(["toxic", "longer", "context", "pair"], use_threads=False).aggregate([("n", "sum")])
+        return iter(rows.group_by(["toxic", "longer", "pair"], use_threads=False).aggregate([("n", "sum")])
                     .rename_columns(rows.column_names).combine_chunks().to_batches())
 
     held, n = [], 0
@@ -213,11 +219,21 @@ def _count_contexts(batches):
         yield from added(held)
 
 
+def _add_context(batches):
+    for batch in batches:
+        longer, pair = batch.column("longer").to_numpy().view(np.uint64), batch.column("pair").to_numpy()
+        yield batch.append_column("context", pa.array(shortened(longer, pair & 255).view(np.int64)))
+
+
 def count_contexts(texts: DataFrame) -> DataFrame:
-    """How often each byte follows each context in ``texts`` (text, toxic)."""
+    """How often each byte follows each context in ``texts`` (text, toxic).
+
+    The context follows from the extended one and is added after the shuffle, which is a third smaller without it.
+    """
     return (texts.select("text", "toxic")
-            .mapInArrow(releasing(_count_contexts), "toxic int, longer long, context long, pair int, n long")
-            .groupBy("toxic", "longer", "context", "pair").agg(F.sum("n").alias("n")))
+            .mapInArrow(releasing(_count_contexts), "toxic int, longer long, pair int, n long")
+            .groupBy("toxic", "longer", "pair").agg(F.sum("n").alias("n"))
+            .mapInArrow(releasing(_add_context), "toxic int, longer long, pair int, n long, context long"))
 
 
 def pair_chances(seen: DataFrame) -> np.ndarray:

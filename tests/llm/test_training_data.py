@@ -154,6 +154,17 @@ def test_unlabelled_documents_shape_the_toxicity_backoff(spark):
     assert found[0] > found[1] + 1
 
 
+def test_toxicity_shuffles_contexts_once(spark):
+    texts = [words(60, i) + " übergrößenträger" for i in range(20)]
+    found = toxicity.find_words(pa.array(texts))
+    wanted = {(longer, context) for _, c, e, _, _ in toxicity.contexts(found) for longer, context in zip(e.view("int64").tolist(), c.view("int64").tolist())}
+    counts = toxicity.count_contexts(frame(spark, texts).withColumn("toxic", F.lit(1)))
+    assert {(r.longer, r.context) for r in counts.collect()} == wanted
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([1] * len(texts), pa.int32())], ["text", "toxic"])
+    sent = list(toxicity._count_contexts(iter([batch])))
+    assert sum(b.nbytes for b in sent) <= 24 * sum(b.num_rows for b in sent)
+
+
 def test_repetition_compares_whole_words():
     texts = pa.array([" ".join(f"ueberlandstrasse{c}" for c in "abcdefgh"), "same " * 8])
     assert quality.measures(texts)["repetition"].tolist() == [0, 7 / 8]
