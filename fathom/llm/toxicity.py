@@ -56,7 +56,7 @@ DISCOUNT = 0.75
 BACKOFF_COUNTS = 8.0
 SLOT_BITS = 21
 #: Text bytes that one step reads, and counts that a task adds up before it passes them on.
-STEP_BYTES, HELD_COUNTS = 1_000_000, 600_000
+STEP_BYTES, HELD_COUNTS = 500_000, 400_000
 FOLDS = 5
 #: Place of the counts of all documents, after the ordinary and the toxic ones.
 ALL = 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,19 @@ def test_toxicity_shuffles_contexts_once(spark):
     assert sum(b.nbytes for b in sent) <= 24 * sum(b.num_rows for b in sent)
 
 
+def test_toxicity_counts_in_little_memory():
+    # Made up for the test: a megabyte of words that hardly repeat.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(1000)) for _ in range(110)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([1] * len(texts), pa.int32())], ["text", "toxic"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in toxicity._count_contexts(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_repetition_compares_whole_words():
     texts = pa.array([" ".join(f"ueberlandstrasse{c}" for c in "abcdefgh"), "same " * 8])
     assert quality.measures(texts)["repetition"].tolist() == [0, 7 / 8]
