@@ -7,13 +7,16 @@ least ``percent``. The result is exact; only links that tell nothing new are ski
 2. Prefix filter: sets that are similar enough share one of their first n-grams, in
    any fixed order. N-grams that stand in many documents come last in the order, so
    that a common passage brings nobody together.
-3. Documents that share such an n-gram form a group. A signature tree over the group
-   holds, in each node, the OR of its documents' bitmaps and the range of their sizes.
+3. Documents that share such an n-gram form a group. A document's bitmap has the bits
+   on which an odd number of its n-grams fall: two sets differ by at least as many n-grams
+   as their bitmaps by bits, which tells long documents apart, too. A signature tree over
+   the group holds, in each node, the OR of these bitmaps and the range of their sizes.
    Pairs of nodes are descended together and pruned as soon as the largest overlap
    that they allow is too small, or if all their documents are already linked.
 4. At first, each document takes part in one group only, in chunks of bounded size, and
    one member speaks for what is already linked; this joins large families of near
-   copies without comparing all of them. Only then are the remaining groups searched,
+   copies without comparing all of them. Sets are sent only for members whose bitmaps
+   allow a link in their chunk. Only then are the remaining groups searched,
    first by one member of each component and at last by all.
 
 Defined cases: NULL texts and texts without words have an empty set and are linked with
@@ -44,7 +47,7 @@ COMMON_IN_STEP, MAX_COMMON = 4, 100_000
 STEP_BYTES = 3_000_000
 BITMAP_WORDS = 32
 #: Bits for each n-gram of a document's own bitmap, at least.
-SKETCH_BITS = 4
+SKETCH_BITS = 1
 FAN_OUT = 16
 #: Documents whose sets are compared in one task, and whose bitmaps are.
 SET_CHUNK, BITMAP_CHUNK = 256, 20_000
@@ -100,48 +103,50 @@ def _first_ngrams(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.nd
     return ngrams[:length]
 
 
+def parities(ngrams: np.ndarray, n_bits: int) -> np.ndarray:
+    """A bitmap, in bytes, of the bits on which an odd number of n-grams fall; ``n_bits`` is a power of two."""
+    fallen = np.bincount((ngrams & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits((fallen & 1).astype(bool))
+
+
 def bitmap(ngrams: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS * 64, bool)
-    bits[(ngrams % np.uint64(len(bits))).astype(np.int64)] = True
-    return np.packbits(bits).view(np.uint64)
+    return parities(ngrams, BITMAP_WORDS * 64).view(np.uint64)
 
 
 def sketch(ngrams: np.ndarray) -> np.ndarray:
     """A bitmap as long as the set asks for, in bytes; always a power of two, so that it folds to any shorter one."""
-    bits = np.zeros(1 << max(6, (SKETCH_BITS * len(ngrams) - 1).bit_length()), bool)
-    bits[(ngrams & np.uint64(len(bits) - 1)).astype(np.int64)] = True
-    return np.packbits(bits)
+    return parities(ngrams, 1 << max(6, (SKETCH_BITS * len(ngrams) - 1).bit_length()))
 
 
 def may_be_similar(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, percent: int) -> bool:
     """Whether the sketches of two sets with ``n_a`` and ``n_b`` n-grams allow enough overlap."""
     short = min(len(a), len(b))
-    a, b = (np.bitwise_or.reduce(x.reshape(-1, short)) for x in (a, b))
-    shared, in_a, in_b = (int(np.bitwise_count(x).sum(dtype=np.int64)) for x in (a & b, a, b))
-    overlap = min(n_a - in_a + shared, n_b - in_b + shared, n_a, n_b)
-    return overlap * (100 + percent) >= percent * (n_a + n_b)
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, short)) for x in (a, b))
+    apart = int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+    # |A∩B| ≥ s·|A∪B| means that A and B differ by at most (1-s)/(1+s)·(|A|+|B|).
+    return apart * (100 + percent) <= (100 - percent) * (n_a + n_b) and 100 * min(n_a, n_b) >= percent * max(n_a, n_b)
 
 
 def tree_pairs(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """Pairs of rows of different components whose bitmaps and sizes allow enough overlap."""
     order = np.argsort(sizes, kind="stable")
-    levels = [(bitmaps[order], sizes[order], sizes[order], np.bitwise_count(bitmaps[order]).sum(axis=1, dtype=np.int64),
-               component[order], component[order])]
+    # N-grams that leave no bit of their own, since they fall on one bit in pairs.
+    hidden = sizes[order] - np.bitwise_count(bitmaps[order]).sum(axis=1, dtype=np.int64)
+    levels = [(bitmaps[order], sizes[order], sizes[order], hidden, component[order], component[order])]
     while len(levels[-1][0]) > 1:
-        bits, least, most, filled, low, high = levels[-1]
+        bits, least, most, hidden, low, high = levels[-1]
         cuts = np.arange(0, len(bits), FAN_OUT)
         levels.append((np.bitwise_or.reduceat(bits, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts),
-                       np.minimum.reduceat(filled, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
+                       np.maximum.reduceat(hidden, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
 
     def possible(level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        bits, least, most, filled, low, high = levels[level]
+        bits, least, most, hidden, low, high = levels[level]
         joint = (low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b])
         shared = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64)
-        overlap = np.minimum(most[a] - filled[a] + shared, most[b] - filled[b] + shared)
-        overlap = np.minimum(overlap, np.minimum(most[a], most[b]))
+        twice = np.minimum(hidden[a] + hidden[b] + 2 * shared, 2 * np.minimum(most[a], most[b]))
         # |A∩B| ≥ s·|A∪B| means |A∩B| ≥ s/(1+s)·(|A|+|B|).
         needed = least[a] + least[b]
-        return ~joint & (overlap * (100 + percent) >= percent * needed) & (100 * most[b] >= percent * least[a]) \
+        return ~joint & (twice * (100 + percent) >= 2 * percent * needed) & (100 * most[b] >= percent * least[a]) \
             & (100 * most[a] >= percent * least[b])
 
     top = len(levels) - 1
@@ -208,15 +213,25 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                   "ngram-sums")
 
 
-def _set_rows(docs: DataFrame, n: int) -> DataFrame:
-    """``id`` and ``ngrams`` (the sorted hashes as bytes)."""
+#: What can be asked of a set of n-grams.
+_OF_SET = {
+    "ngrams": ("binary", lambda s: s.tobytes()),  # the sorted hashes
+    "n": ("long", len),
+    "bits": ("binary", lambda s: bitmap(s).tobytes()),
+    "sketch": ("binary", lambda s: sketch(s).tobytes()),
+}
+
+
+def _set_rows(docs: DataFrame, n: int, columns: list[str]) -> DataFrame:
+    """``id`` and ``columns`` of each document's set, made in one step: sets that only pass through would fill memory."""
     def run(batches):
         for batch in batches:
             for part in by_size(batch, step_bytes=STEP_BYTES):
-                sets = [s.tobytes() for s in ngram_sets(part.column("text"), n)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["id", "ngrams"])
+                sets = ngram_sets(part.column("text"), n)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[pa.array([_OF_SET[c][1](s) for s in sets]) for c in columns]],
+                                                 ["id", *columns])
 
-    return docs.select("doc_id", "text").mapInArrow(releasing(run), "id long, ngrams binary")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), ", ".join(["id long", *[f"{c} {_OF_SET[c][0]}" for c in columns]]))
 
 
 def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -254,10 +269,16 @@ def _chunked(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
     return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")), most
 
 
-def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], members: DataFrame, percent: int) -> DataFrame:
+def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame, list[str]], DataFrame], signatures: DataFrame, members: DataFrame,
+                   percent: int) -> DataFrame:
     """Link documents within one group each, again and again by one member of each component, until no group is split."""
     own = stored(keys.groupBy("id").agg(F.min("key").alias("key")), "own-keys")
 
+    def partnered(key, group):
+        ids = group.column("id").to_numpy()
+        found = [ids[pairs].ravel() for pairs in tree_pairs(_bitmaps(group), group.column("n").to_numpy(), ids, percent)]
+        return pa.table({"id": pa.array(np.unique(np.concatenate(found)) if found else [], pa.int64())})
+
     def run(key, group):
         rows = sorted(zip(group.column("id").to_pylist(), group.column("ngrams").to_pylist()))
         roots = _link_group([np.frombuffer(b, np.uint64) for _, b in rows], percent)
@@ -271,22 +292,17 @@ def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], m
         groups = stored(speakers.groupBy("key").count().where("count > 1").select("key"), "speaking-groups")
         speakers, parts = _chunked(lookup_join(speakers, groups, ["key"]), SET_CHUNK)
         speakers = stored(speakers.select("id", "key", "part"), "family-members")
-        links = lookup_join(sets_of(speakers.select("id")), speakers, ["id"]).groupBy("key", "part").applyInArrow(run, "a long, b long")
+        partners = speakers.join(signatures, "id").groupBy("key", "part").applyInArrow(partnered, "id long")
+        speakers = stored(lookup_join(speakers, stored(partners, "family-partners"), ["id"]), "partnered-members")
+        links = lookup_join(sets_of(speakers.select("id"), ["ngrams"]), speakers, ["id"]).groupBy("key", "part").applyInArrow(run, "a long, b long")
         before, members = members, merge_components(members, stored(links, "family-links"))
         if members is before:
             break
     return members
 
 
-def _signatures(sets: DataFrame) -> DataFrame:
-    """Size and bitmap of each set."""
-    def sign(batches):
-        for batch in batches:
-            found = [np.frombuffer(b, np.uint64) for b in batch.column("ngrams").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in found], pa.int64()),
-                                              pa.array([bitmap(s).tobytes() for s in found], pa.binary())], ["id", "n", "bits"])
-
-    return stored(sets.mapInArrow(sign, "id long, n long, bits binary"), "signatures")
+def _bitmaps(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(group.num_rows, -1)
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -300,7 +316,7 @@ def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFra
     return pairs
 
 
-def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatures: DataFrame, percent: int) -> DataFrame:
+def _search(rows: DataFrame, sets_of: Callable[[DataFrame, list[str]], DataFrame], signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different components among ``rows`` (key, id, component), found by tree and checked exactly."""
     rows = lookup_join(rows, stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                                     .where("low < high").select("key", "low"), "open-keys"), ["key"])
@@ -318,20 +334,13 @@ def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatur
 
     def run(key, group):
         ids = group.column("id").to_numpy()
-        bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
         ngrams = [set(x) for x in group.column("ngrams").to_pylist()]
-        found = tree_pairs(bits, group.column("n").to_numpy(), group.column("component").to_numpy(), percent)
+        found = tree_pairs(_bitmaps(group), group.column("n").to_numpy(), group.column("component").to_numpy(), percent)
         pairs = ids[np.array([(i, j) for p in found for i, j in p.tolist() if not ngrams[i].isdisjoint(ngrams[j])],
                              np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(pairs.max(axis=1) if len(pairs) else [], pa.int64()),
                          "b": pa.array(pairs.min(axis=1) if len(pairs) else [], pa.int64())})
 
-    def add_sketch(batches):
-        for batch in batches:
-            sets = [np.frombuffer(b, np.uint64) for b in batch.column("ngrams").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([sketch(s).tobytes() for s in sets], pa.binary())], ["id", "ngrams", "n", "sketch"])
-
     def sift(batches):
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("a_sketch", "a_n", "b_sketch", "b_n")]
@@ -345,10 +354,11 @@ def _search(rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], signatur
             yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), pa.array(ok, pa.bool_())) for c in "ab"], ["a", "b"])
 
     pairs = stored(rows.join(signatures, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
-    # Bitmaps of one length say little about long documents. Sketches fit each document and take a tenth of its set's
-    # room, so they travel with the pairs first; sets follow only for pairs that are left.
-    sets = stored(sets_of(_ends(pairs)).mapInArrow(releasing(add_sketch), "id long, ngrams binary, n long, sketch binary"), "paired-sets")
-    pairs = stored(_with_both(pairs, sets, ["n", "sketch"]).mapInArrow(releasing(sift), "a long, b long"), "sifted-pairs")
+    # Bitmaps of one length say little about the longest documents. Sketches fit each document and take a small part of its
+    # set's room, so they travel with the pairs first; sets are made only for pairs that are left.
+    sketches = stored(sets_of(_ends(pairs), ["n", "sketch"]), "paired-sketches")
+    pairs = stored(_with_both(pairs, sketches, ["n", "sketch"]).mapInArrow(releasing(sift), "a long, b long").distinct(), "sifted-pairs")
+    sets = stored(sets_of(_ends(pairs), ["ngrams"]), "paired-sets")
     return stored(_with_both(pairs, sets, ["ngrams"]).mapInArrow(releasing(check), "a long, b long"), "ngram-links")
 
 
@@ -362,12 +372,13 @@ def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
     keys = _shared_ngrams(docs, equal.select(F.col("first").alias("id")), common, n, percent)
     active = stored(keys.select("id").distinct(), "active")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
+    def sets_of(ids: DataFrame, columns: list[str]) -> DataFrame:
         """Sets take more room than texts, so they are made anew for the few documents that are compared."""
-        return _set_rows(lookup_join(docs.select("doc_id", "text"), ids.withColumnRenamed("id", "doc_id"), ["doc_id"]), n)
+        return _set_rows(lookup_join(docs.select("doc_id", "text"), ids.withColumnRenamed("id", "doc_id"), ["doc_id"]), n, columns)
 
-    members = _link_families(keys, sets_of, active.select("id", F.col("id").alias("component")), percent)
-    signatures = _signatures(sets_of(active))
+    # Most documents are active, so the bitmaps are chosen among rather than the texts, which take more room.
+    signatures = stored(lookup_join(_set_rows(docs, n, ["n", "bits"]), active, ["id"]), "signatures")
+    members = _link_families(keys, sets_of, signatures, active.select("id", F.col("id").alias("component")), percent)
     while True:
         inside = stored(keys.join(members, "id"), "keys-inside")
         speakers = inside.groupBy("key", "component").agg(F.min_by("id", F.xxhash64("id", "key")).alias("id"))

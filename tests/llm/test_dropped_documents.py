@@ -68,3 +68,12 @@ def test_sketches_reject_no_similar_pair():
             assert ngram_join.may_be_similar(ngram_join.sketch(a), len(a), ngram_join.sketch(b), len(b), 80)
     apart = [np.unique(rng.integers(0, 2 ** 63, 5000, dtype=np.uint64)) for _ in range(2)]
     assert not ngram_join.may_be_similar(*(x for s in apart for x in (ngram_join.sketch(s), len(s))), 80)
+
+
+def test_bitmaps_tell_long_documents_apart():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 2 ** 63, 4000, dtype=np.uint64)) for _ in range(40)]
+    sets.append(sets[0][:-300])
+    sizes = np.array([len(s) for s in sets])
+    found = np.concatenate(list(ngram_join.tree_pairs(np.stack([ngram_join.bitmap(s) for s in sets]), sizes, np.arange(len(sets)), 85)))
+    assert [sorted(pair) for pair in found.tolist()] == [[0, 40]]
