@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -77,3 +78,17 @@ def test_bitmaps_tell_long_documents_apart():
     sizes = np.array([len(s) for s in sets])
     found = np.concatenate(list(ngram_join.tree_pairs(np.stack([ngram_join.bitmap(s) for s in sets]), sizes, np.arange(len(sets)), 85)))
     assert [sorted(pair) for pair in found.tolist()] == [[0, 40]]
+
+
+def test_near_copies_need_one_python_worker_a_task(spark, texts, monkeypatch):
+    plans, stored = [], ngram_join.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", watched)
+    docs = docs_of(spark, [(i, t, "a") for i, t in enumerate([*texts, texts[0] + " tail"])])
+    assert ngram_join.drop_near_duplicates(docs).count() == 3
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not [plan for plan in plans if re.search(r"MapInArrow.*\n\W*MapInArrow", plan)]
