@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fathom.session import new_run_dir
 
-#: Rows up to which a lookup table is sent to every executor. Lookups hold a few numbers a row: at most some 10 MB.
+#: Rows up to which a table is small: a lookup is sent to every executor, and grouping takes one task.
+#: Such tables hold a few numbers a row: at most some 10 MB.
 BROADCAST_ROWS = 250_000
 
 
@@ -24,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """A stored ``table`` of a few numbers a row, for grouping: a small one in one partition, which needs no shuffle.
+
+    Store what is made of it before any larger work, which would else stay in that partition.
+    """
+    return table.coalesce(1) if table.count() <= BROADCAST_ROWS else table
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join a stored ``lookup`` table whose ``keys`` are unique; NULL keys match NULL.
 

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from fathom.llm.batches import by_size, releasing
 from fathom.llm.components import merge_components
-from fathom.llm.frames import lookup_join, stored
+from fathom.llm.frames import gathered, lookup_join, stored
 from fathom.llm.hashing import mix, stretch_hashes
 from fathom.sources.tables import read_table
 
@@ -53,6 +53,8 @@ FAN_OUT = 16
 SET_CHUNK, BITMAP_CHUNK = 256, 20_000
 #: Rows of groups that are searched with one tree.
 TREE_ROWS = 1_000
+#: Pairs of documents from which on sketches are compared before sets.
+SIFTED_PAIRS = 5_000
 #: Node pairs that are opened at a time.
 STRIP = 256
 
@@ -253,16 +255,19 @@ def _shared_ngrams(docs: DataFrame, chosen: DataFrame, common: np.ndarray, n: in
     keys = stored(rows.dropDuplicates(["id"]).join(chosen.select("id"), "id", "left_semi")
                   .select("id", F.explode("keys").alias("key")), "first-ngrams")
     repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
-    keys = stored(keys.join(repeated, "key"), "repeated-ngrams")
+    keys = gathered(stored(keys.join(repeated, "key"), "repeated-ngrams"))
     different = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("one"),
                                         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two")) \
         .groupBy("members", "one", "two").agg(F.min("key").alias("key")).select("key")
     return stored(keys.join(different, "key"), "shared-ngrams")
 
 
-def _chunked(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
-    """``rows`` (key, …) with ``part``, so that no (key, part) has much more than ``chunk`` rows; and the largest key's parts."""
-    sizes = stored(rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts"))
+def _chunked(rows: DataFrame, keys: DataFrame, chunk: int) -> tuple[DataFrame, int]:
+    """``rows`` (key, …) with ``part``, so that no (key, part) has much more than ``chunk`` rows; and the largest key's parts.
+
+    ``keys`` has the key of each row, and is counted in place of ``rows``.
+    """
+    sizes = stored(keys.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts"))
                    .where("parts > 1"), "hot-keys")
     most = sizes.agg(F.max("parts")).first()[0] or 1
     rows = lookup_join(rows, sizes, ["key"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -272,7 +277,7 @@ def _chunked(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
 def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame, list[str]], DataFrame], signatures: DataFrame, members: DataFrame,
                    percent: int) -> DataFrame:
     """Link documents within one group each, again and again by one member of each component, until no group is split."""
-    own = stored(keys.groupBy("id").agg(F.min("key").alias("key")), "own-keys")
+    own = gathered(stored(gathered(keys).groupBy("id").agg(F.min("key").alias("key")), "own-keys"))
 
     def partnered(key, group):
         ids = group.column("id").to_numpy()
@@ -287,10 +292,10 @@ def _link_families(keys: DataFrame, sets_of: Callable[[DataFrame, list[str]], Da
 
     parts = 2
     while parts > 1:
-        speakers = own.join(members, "id").groupBy("key", "component").agg(F.min("id").alias("id"))
-        speakers = stored(speakers, "speakers")
+        speakers = own.join(gathered(members), "id").groupBy("key", "component").agg(F.min("id").alias("id"))
+        speakers = gathered(stored(speakers, "speakers"))
         groups = stored(speakers.groupBy("key").count().where("count > 1").select("key"), "speaking-groups")
-        speakers, parts = _chunked(lookup_join(speakers, groups, ["key"]), SET_CHUNK)
+        speakers, parts = _chunked(lookup_join(speakers, groups, ["key"]), speakers, SET_CHUNK)
         speakers = stored(speakers.select("id", "key", "part"), "family-members")
         partners = speakers.join(signatures, "id").groupBy("key", "part").applyInArrow(partnered, "id long")
         speakers = stored(lookup_join(speakers, stored(partners, "family-partners"), ["id"]), "partnered-members")
@@ -306,7 +311,7 @@ def _bitmaps(group: pa.Table) -> np.ndarray:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    return stored(gathered(pairs).select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
@@ -323,10 +328,10 @@ def _search(rows: DataFrame, sets_of: Callable[[DataFrame, list[str]], DataFrame
     rows = stored(rows, "open-groups")
     # Most groups are tiny, so one tree serves many of them; what it pairs must share an n-gram of its own. Near copies share
     # many n-grams. Their groups have the same smallest component, which brings them to one tree, where they meet only once.
-    trees = max(1, rows.count() // TREE_ROWS)
-    rows = rows.withColumnRenamed("key", "ngram").groupBy(F.pmod(F.xxhash64("low"), F.lit(trees)).alias("key"), "id", "component") \
-        .agg(F.collect_set("ngram").alias("ngrams"))
-    rows, _ = _chunked(rows, BITMAP_CHUNK)
+    tree = F.pmod(F.xxhash64("low"), F.lit(max(1, rows.count() // TREE_ROWS))).alias("key")
+    in_trees = gathered(rows).select(tree, "id").distinct()
+    rows = rows.withColumnRenamed("key", "ngram").groupBy(tree, "id", "component").agg(F.collect_set("ngram").alias("ngrams"))
+    rows, _ = _chunked(rows, in_trees, BITMAP_CHUNK)
     # Every part meets every other part of its group once: the pair of parts names the task.
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     rows = rows.select("key", "id", "component", "ngrams", "part", other).select(
@@ -355,9 +360,10 @@ def _search(rows: DataFrame, sets_of: Callable[[DataFrame, list[str]], DataFrame
 
     pairs = stored(rows.join(signatures, "id").groupBy("key", "one", "two").applyInArrow(run, "a long, b long").distinct(), "ngram-pairs")
     # Bitmaps of one length say little about the longest documents. Sketches fit each document and take a small part of its
-    # set's room, so they travel with the pairs first; sets are made only for pairs that are left.
-    sketches = stored(sets_of(_ends(pairs), ["n", "sketch"]), "paired-sketches")
-    pairs = stored(_with_both(pairs, sketches, ["n", "sketch"]).mapInArrow(releasing(sift), "a long, b long").distinct(), "sifted-pairs")
+    # set's room, so they travel with many pairs first; sets are made only for pairs that are left.
+    if pairs.count() > SIFTED_PAIRS:
+        sketches = stored(sets_of(_ends(pairs), ["n", "sketch"]), "paired-sketches")
+        pairs = stored(_with_both(pairs, sketches, ["n", "sketch"]).mapInArrow(releasing(sift), "a long, b long").distinct(), "sifted-pairs")
     sets = stored(sets_of(_ends(pairs), ["ngrams"]), "paired-sets")
     return stored(_with_both(pairs, sets, ["ngrams"]).mapInArrow(releasing(check), "a long, b long"), "ngram-links")
 
@@ -367,10 +373,10 @@ def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
     sums = _describe(docs, n)
     common = sums.where("id is null").groupBy("one").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "one").limit(MAX_COMMON)
     common = np.sort(np.array([r["one"] for r in common.collect()], np.int64).view(np.uint64))
-    sums = sums.where("id is not null").dropDuplicates(["id"])
-    equal = stored(sums.where("n > 0").groupBy("n", "one", "two").agg(F.min("id").alias("first")), "equal-sets")
+    sums = stored(gathered(sums).where("id is not null").dropDuplicates(["id"]), "document-sums")
+    equal = stored(gathered(sums).where("n > 0").groupBy("n", "one", "two").agg(F.min("id").alias("first")), "equal-sets")
     keys = _shared_ngrams(docs, equal.select(F.col("first").alias("id")), common, n, percent)
-    active = stored(keys.select("id").distinct(), "active")
+    active = stored(gathered(keys).select("id").distinct(), "active")
 
     def sets_of(ids: DataFrame, columns: list[str]) -> DataFrame:
         """Sets take more room than texts, so they are made anew for the few documents that are compared."""
@@ -380,7 +386,7 @@ def similar_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
     signatures = stored(lookup_join(_set_rows(docs, n, ["n", "bits"]), active, ["id"]), "signatures")
     members = _link_families(keys, sets_of, signatures, active.select("id", F.col("id").alias("component")), percent)
     while True:
-        inside = stored(keys.join(members, "id"), "keys-inside")
+        inside = gathered(stored(keys.join(members, "id"), "keys-inside"))
         speakers = inside.groupBy("key", "component").agg(F.min_by("id", F.xxhash64("id", "key")).alias("id"))
         links = _search(speakers, sets_of, signatures, percent)
         if links.isEmpty():

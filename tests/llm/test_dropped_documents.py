@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fathom.llm import exact_dedup, mixing, ngram_join, toxicity
+from fathom.llm import components, exact_dedup, frames, mixing, ngram_join, toxicity
 from fathom.llm.hashing import BLOCK, stretch_hashes
 
 
@@ -92,3 +92,35 @@ def test_near_copies_need_one_python_worker_a_task(spark, texts, monkeypatch):
     assert ngram_join.drop_near_duplicates(docs).count() == 3
     assert any("MapInArrow" in plan for plan in plans)
     assert not [plan for plan in plans if re.search(r"MapInArrow.*\n\W*MapInArrow", plan)]
+
+
+def families(spark, rng):
+    """Made up for the test: documents of pseudo-words, of which each fourth has three near copies."""
+    bases = [[f"w{rng.randrange(3000)}" for _ in range(80)] for _ in range(20)]
+    texts = [[*words[:at], "other", *words[at + 1:]] for words in bases[::4] for at in (0, 1, 79)]
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(bases + texts)], "doc_id long, text string")
+
+
+def test_small_tables_are_grouped_without_a_shuffle(spark, monkeypatch):
+    shuffled, stored = {}, ngram_join.stored
+
+    def watched(df, name):
+        shuffled[name] = shuffled.get(name, False) or "hashpartitioning" in df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", watched)
+    monkeypatch.setattr(components, "stored", watched)
+    assert ngram_join.drop_near_duplicates(families(spark, random.Random(5))).count() == 20
+    small = {"equal-sets", "shared-ngrams", "active", "own-keys", "speakers", "speaking-groups", "hot-keys", "links", "hooks", "members",
+             "open-keys", "open-groups", "paired"}
+    assert small <= set(shuffled)
+    assert not {name for name in small if shuffled[name]}
+
+
+def test_near_copies_are_the_same_in_small_and_large_tables(spark, monkeypatch):
+    docs = families(spark, random.Random(6))
+    small = sorted(ngram_join.similar_components(docs, 4, 85).collect())
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ngram_join, "SIFTED_PAIRS", 0)
+    assert sorted(ngram_join.similar_components(docs, 4, 85).collect()) == small
+    assert len({r.component_id for r in small}) == 20
