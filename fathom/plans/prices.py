return_autocorrelation: let the JVM compile the loop over lags

Symptom: CPU time per return was high and did not fall as tables grew; nearly all of it went into the stage that pairs returns with their lags.
Evidence: The generated method of that stage had 8,043 bytes of bytecode, and HotSpot only interprets methods of more than 8,000. Each return was also written out 60 times, once per kind and lag.
Fix: Lags leave the window as a plain array and are exploded once per lag; the raw and absolute correlations come from the same pair. The largest generated method now stays below that limit.
Effect: at 1 GB of input CPU 534 -> 182 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2442 -> 385 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 191 -> 16 s, peak JVM execution memory of a task 204 -> 203 MB; with hot keys, at 1 GB of input CPU 539 -> 177 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -522,25 +522,24 @@ def return_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 30
     """Autocorrelation of raw and absolute log returns at lags 1..``max_lag``
     per instrument, with the 1.96/√n noise band.
 
-    Lagged values come from one window pass; each row then emits its
-    (kind, lag) pairs, which partial aggregation folds into a handful of sums
-    per instrument before the shuffle.
+    Lagged values come from one window pass; each row then emits one pair per
+    lag for both kinds, which partial aggregation folds into a handful of sums
+    per instrument. The lags are exploded as a plain array: a longer list of
+    expressions makes Spark generate a method that the JVM doesn't compile.
     """
     lr = log_returns(spark, data_dir)
     w = ordered(KEY, TS)
     lagged = lr.select(KEY, "log_return", F.count("log_return").over(Window.partitionBy(KEY)).alias("_n"),
-                       *[F.lag("log_return", k).over(w).alias(f"_l{k}") for k in range(1, max_lag + 1)])
-    pairs = F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(k).alias("lag"),
-                 (F.abs("log_return") if kind == "abs" else F.col("log_return")).alias("_x"),
-                 (F.abs(f"_l{k}") if kind == "abs" else F.col(f"_l{k}")).alias("_y"))
-        for kind in ("raw", "abs") for k in range(1, max_lag + 1)])
-    long_df = lagged.select(KEY, "_n", F.inline(pairs)).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    agg = long_df.groupBy(KEY, "kind", "lag").agg(
-        F.count(F.lit(1)).alias("pairs"), pearson("_x", "_y").alias("_acf"), F.first("_n").alias("_n"))
-    return agg.select(KEY, "kind", F.col("lag").cast("int").alias("lag"),
-                      F.when(F.col("pairs") >= 3, F.col("_acf")).alias("acf"), "pairs",
-                      (F.lit(1.96) / F.sqrt(F.col("_n"))).alias("band"))
+                       F.array(*[F.lag("log_return", k).over(w) for k in range(1, max_lag + 1)]).alias("_earlier"))
+    pairs = (lagged.select(KEY, "_n", F.col("log_return").alias("_x"), F.posexplode("_earlier").alias("_i", "_y"))
+                   .where(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
+    enough = F.count(F.lit(1)) >= 3
+    per_lag = pairs.groupBy(KEY, (F.col("_i") + 1).alias("lag")).agg(
+        F.count(F.lit(1)).alias("pairs"), (F.lit(1.96) / F.sqrt(F.first("_n"))).alias("band"),
+        F.when(enough, pearson("_x", "_y")).alias("raw"),
+        F.when(enough, pearson(F.abs("_x"), F.abs("_y"))).alias("abs"))
+    return (per_lag.unpivot([KEY, "lag", "pairs", "band"], ["raw", "abs"], "kind", "acf")
+                   .select(KEY, "kind", "lag", "acf", "pairs", "band"))
 
 
 RETURN_AUTOCORRELATION_SQL = f"""

@@ -4,6 +4,8 @@ columns."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fathom.plans import clinical, events, forecasts, games, macro, panel, parking, prices, survival
@@ -51,3 +53,15 @@ def test_entity_windows_are_partitioned(spark, sf001):
             if "Window [" in line:
                 assert "PARTITION" in line.upper() or "windowspecdefinition(" in line
                 assert "windowspecdefinition(0" not in line
+
+
+def test_autocorrelation_is_compiled_by_the_jvm(spark, sf001):
+    """HotSpot only interprets methods of more than 8000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan has its generated code before it runs
+    try:
+        query = prices.return_autocorrelation(spark, sf001)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(query, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000

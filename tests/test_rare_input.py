@@ -6,12 +6,16 @@ import datetime as dt
 import io
 import zipfile
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fathom.functions.history import with_pearson_pairs
 from fathom.operators.asof import business_days
 from fathom.plans.events import distinct_records
+from fathom.plans.prices import return_autocorrelation
+from fathom.session import new_run_dir
 from fathom.sources.events import _unzip_lines
 
 
@@ -44,3 +48,29 @@ def test_archives_with_odd_separators_and_damage():
     damaged[45:60] = b"\xff" * 15
     (got,) = _unzip_lines([pd.DataFrame({"path": ["good", "bad"], "content": [good, bytes(damaged)]})])
     assert got["line"].tolist() == ["a b", "c"]
+
+
+def test_autocorrelation_of_odd_prices(spark):
+    # Made-up closes: a NULL, a NaN and a zero among them, each day loaded twice, once without an instrument.
+    closes = [10.0, 11.0, None, 10.5, 12.0, 0.0, 12.5, 11.5, float("nan"), 12.0, 13.0, 12.5]
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(len(closes))]
+    loads = [(key, day, price, dt.datetime(2024, 2, 1)) for key in (1, None) for day, price in zip(days, closes)] * 2
+    loads += [(2, day, 5.0, dt.datetime(2024, 2, 1)) for day in days] + [(3, days[0], 5.0, dt.datetime(2024, 2, 1))]
+    folder = new_run_dir(spark, "odd-prices")
+    spark.createDataFrame(loads, "instrument_id long, trade_date date, close double, loaded_at timestamp_ntz").write.parquet(
+        f"{folder}/price_history.parquet")
+    rows = {(r["instrument_id"], r["kind"], r["lag"]): r for r in return_autocorrelation(spark, folder).collect()}
+
+    clean = pd.Series([p for p in closes if p is not None and p == p])
+    ratio = (clean / clean.shift().where(clean.shift() > 0))[1:]
+    returns = np.log(ratio.where(ratio > 0))
+    for kind, x in (("raw", returns), ("abs", returns.abs())):
+        for lag in range(1, 9):
+            pairs = (x.notna() & x.shift(lag).notna()).sum()
+            for key in (1, None):
+                got = rows.pop((key, kind, lag), None)
+                assert (got["pairs"] if got else 0) == pairs
+                if got:
+                    assert got["band"] == pytest.approx(1.96 / x.count() ** 0.5)
+                    assert got["acf"] == (pytest.approx(x.corr(x.shift(lag))) if pairs >= 3 else None)
+    assert {key for key, _, _ in rows} == {2} and all(r["acf"] is None for r in rows.values())
