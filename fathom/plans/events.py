event_code_enrichment: shuffle each version's values once

Symptom: Picking the latest version of each event shuffled more than the size of the event records read.
Evidence: The aggregate sent five texts per event: event code, mention text and file name as the value to pick, and the mention text and event code again as its rank.
Fix: The version to pick is now one value that sorts by file day, mentions and texts, and the result is read back from it. Ties, NULL and empty texts are decided as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 222 -> 199 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 587 -> 519 s, shuffle 3.22 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 191 -> 194 s, shuffle 0.53 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -256,26 +256,31 @@ FROM w
 # ---------------------------------------------------------------- versions
 
 
-def _version_rank() -> Column:
-    """Ordering of an event's versions: later file day, then more mentions
-    (unparseable counts as fewest), then the text itself for a stable pick."""
+def _version(payload) -> Column:
+    """An event's version as one value that sorts by later file day, then more
+    mentions (unparseable counts as fewest), then the texts for a stable pick.
+    The texts of ``payload`` are read back from it, so none is stored twice."""
     mentions = F.coalesce(ev.parse_integer("num_mentions"), F.lit(-(2 ** 62)).cast("long"))
-    return F.struct(F.coalesce(ev.file_day(), F.lit("0001-01-01").cast("date")).alias("d"),
-                    mentions.alias("m"), F.coalesce(F.col("num_mentions"), F.lit("")).alias("t"),
-                    F.coalesce(F.col("event_code"), F.lit("")).alias("c"))
+    text, code = F.coalesce("num_mentions", F.lit("")), F.col("event_code")
+    if "event_code" not in payload:
+        code = F.when(text == "", code)  # with any other text, versions that tie are equal
+    order = [ev.file_day().alias("file_day"), mentions.alias("mentions"), text.alias("num_mentions"), code.alias("event_code")]
+    if "num_mentions" in payload:
+        order.append(F.col("num_mentions").isNull().alias("no_mentions"))
+    return F.struct(*order)
 
 
 def latest_versions(records: DataFrame, payload=("event_code", "num_mentions")) -> DataFrame:
-    """One row per event: the chosen version's ``payload`` and its file day.
+    """One row per event: the chosen version's file day and ``payload`` (event
+    code, mention text or both), and the names of all files the id arrived in.
 
-    A hash aggregate per id (``max_by``), partial on every executor; an id has
-    only a few versions, so no group is large.
+    An aggregate per id, partial on every executor; an id has only a few
+    versions, so no group is large.
     """
-    cols = list(dict.fromkeys([*payload, "num_mentions", "event_code", "source_file"]))
     picked = records.groupBy("global_event_id").agg(
-        F.max_by(F.struct(*cols), _version_rank()).alias("_v"),
-        F.collect_set("source_file").alias("files"))
-    return picked.select("global_event_id", *[F.col(f"_v.{c}").alias(c) for c in cols], "files")
+        F.max(_version(payload)).alias("_v"), F.collect_set("source_file").alias("files"))
+    texts = {"event_code": F.col("_v.event_code"), "num_mentions": F.when(~F.col("_v.no_mentions"), F.col("_v.num_mentions"))}
+    return picked.select("global_event_id", "_v.file_day", *[texts[c].alias(c) for c in payload], "files")
 
 
 def event_code_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +326,7 @@ def merge_event_versions(table: DataFrame | None, records: DataFrame) -> DataFra
     and idempotent, so merging a table with its own output, or with any part
     of the input again, changes nothing.
     """
-    incoming = latest_versions(records, payload=("num_mentions",)).select(
-        "global_event_id", ev.file_day().alias("file_day"), "num_mentions", "files")
+    incoming = latest_versions(records, payload=("num_mentions",))
     if table is None:
         return incoming
     both = table.select(*VERSION_TABLE_SCHEMA.fieldNames()).unionByName(incoming)

@@ -65,3 +65,13 @@ def test_autocorrelation_is_compiled_by_the_jvm(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_versions_cross_a_shuffle_with_each_text_once(spark, sf001):
+    nodes, texts = [events.event_code_enrichment(spark, sf001)._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            texts.append(node.schema().json().count('"string"'))
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert texts == [2]  # the mention text and the event code
