event_latest_version: regroup only the events that arrive

Symptom: Merging the newest file into the stored event table shuffled the whole table, however few events the file held.
Evidence: The stored rows and the new ones were united and grouped by id, so 1,250,001 rows were shuffled (23 MB) to merge a file with one event.
Fix: Only stored rows whose id arrives again are grouped with the new records; all others pass as they are. The newest file's records are stored apart first, so that Spark knows their size: it broadcasts their ids while they are below its own limit and otherwise shuffles both sides. Results, NULL ids included, are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 311 s, shuffle 1.04 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 0 -> 34 MB; at 6 GB of input CPU 1550 -> 901 s, shuffle 6.23 -> 1.54 GB, spill 1.12 -> 0.00 GB, read 0.92 -> 1.26 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 0 -> 34 MB; with hot keys, at 1 GB of input CPU 412 -> 302 s, shuffle 1.03 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 34 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.operators.timeseries import rolling_anomaly
-from fathom.session import new_run_dir
+from fathom.session import new_run_dir, stored
 from fathom.sources import events as ev
 from fathom.sources.tables import read_table
 from fathom.streaming.landing import read_region_sink, start_region_stream
@@ -325,18 +325,26 @@ def merge_event_versions(table: DataFrame | None, records: DataFrame) -> DataFra
     the same "latest wins" choice and a set union of files, both commutative
     and idempotent, so merging a table with its own output, or with any part
     of the input again, changes nothing.
+
+    Only ids that ``records`` holds are grouped anew; all other rows of the
+    table pass as they are, and are not shuffled while the arriving ids are
+    few enough for Spark to broadcast them.
     """
     incoming = latest_versions(records, payload=("num_mentions",))
     if table is None:
         return incoming
-    both = table.select(*VERSION_TABLE_SCHEMA.fieldNames()).unionByName(incoming)
+    table = table.select(*VERSION_TABLE_SCHEMA.fieldNames())
+    ids = records.select(F.col("global_event_id").alias("_arrived"))
+    arrived = F.col("global_event_id").eqNullSafe(F.col("_arrived"))
+    both = table.join(ids, arrived, "left_semi").unionByName(incoming)
     rank = F.struct(F.coalesce("file_day", F.lit("0001-01-01").cast("date")).alias("d"),
                     F.coalesce(ev.parse_integer("num_mentions"), F.lit(-(2 ** 62)).cast("long")).alias("m"),
                     F.coalesce("num_mentions", F.lit("")).alias("t"))
     merged = both.groupBy("global_event_id").agg(
         F.max_by(F.struct("file_day", "num_mentions"), rank).alias("_v"),
         F.array_distinct(F.flatten(F.collect_list("files"))).alias("files"))
-    return merged.select("global_event_id", "_v.file_day", "_v.num_mentions", F.array_sort("files").alias("files"))
+    merged = merged.select("global_event_id", "_v.file_day", "_v.num_mentions", "files")
+    return table.join(ids, arrived, "left_anti").unionByName(merged).withColumn("files", F.array_sort("files"))
 
 
 def version_view(table: DataFrame) -> DataFrame:
@@ -346,12 +354,16 @@ def version_view(table: DataFrame) -> DataFrame:
 
 def event_latest_version(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Each event's latest version. The newest file is merged into the stored versions of all files before it,
-    in ``table_path`` (a new folder below the shared one by default)."""
+    in ``table_path`` (a new folder below the shared one by default). Its records are stored apart first, so that
+    Spark knows their size when it plans the merge."""
     records = read_records(spark, data_dir)
     newest = F.lit(records.agg(F.max("source_file")).first()[0])
     table_path = table_path or new_run_dir(spark, "event-versions")
     merge_event_versions(None, records.where(F.col("source_file") < newest)).write.parquet(table_path)
-    return version_view(merge_event_versions(spark.read.parquet(table_path), records.where(F.col("source_file") >= newest)))
+    arrivals = stored(records.where(F.col("source_file") >= newest)
+                             .select("global_event_id", "event_code", "num_mentions", "source_file"),
+                      new_run_dir(spark, "event-arrivals"))
+    return version_view(merge_event_versions(spark.read.parquet(table_path), arrivals))
 
 
 EVENT_LATEST_VERSION_SQL = f"""

@@ -87,14 +87,15 @@ def test_coercion_counts_junk(spark):
 
 @pytest.mark.parametrize("name", ["event_code_enrichment", "event_latest_version"])
 def test_versions_of_odd_records_match_sql(spark, tmp_path, name):
-    # Made-up rows for the test: NULL, empty, unparseable and tied mention texts, undated files and exact copies.
+    # Made-up rows for the test: NULL, empty, unparseable and tied mention texts, undated files, copies and no id.
     rows = [(1, "a", None), (1, "b", ""), (2, "b", None), (2, "a", ""), (3, "a", "n/a"), (3, "b", ""), (4, "a", "4"),
             (4, "b", " 4"), (5, None, "10"), (5, "z", "9"), (6, None, None), (7, "a", "1"), (7, "a", "1")]
     rows = [(key, code, mentions, "20240102.zip") for key, code, mentions in rows]
     rows += [(3, "c", "99", "20240101.zip"), (5, "c", "99", "undated.zip"), (8, "a", "2", "undated.zip"),
-             (8, "b", "1", "20240101.zip"), (9, "a", "2", "undated.zip"), (4, "c", "1", "20240103.zip")]
-    pd.DataFrame(rows, columns=["global_event_id", "event_code", "num_mentions", "source_file"]).to_parquet(
-        tmp_path / "event_records.parquet")
+             (8, "b", "1", "20240101.zip"), (9, "a", "2", "undated.zip"), (4, "c", "1", "20240103.zip"),
+             (None, "a", "3", "20240102.zip"), (None, "b", "9", "undated.zip")]
+    records = pd.DataFrame(rows, columns=["global_event_id", "event_code", "num_mentions", "source_file"])
+    records.astype({"global_event_id": "Int64"}).to_parquet(tmp_path / "event_records.parquet")
     pd.DataFrame({"event_code": ["a", "z"], "quad_class": [1, 2], "goldstein_default": [0.5, -1.0]}).to_parquet(
         tmp_path / "event_codes.parquet")
     want = duck(str(tmp_path)).execute(getattr(events, name.upper() + "_SQL")).df()

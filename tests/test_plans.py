@@ -7,8 +7,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fathom.plans import clinical, events, forecasts, games, macro, panel, parking, prices, survival
+from fathom.session import new_run_dir, stored
 
 JOBS = [
     prices.daily_returns, prices.ma_crossover_vs_hold, prices.crossover_parameter_sweep, prices.business_day_fill,
@@ -67,11 +69,34 @@ def test_autocorrelation_is_compiled_by_the_jvm(spark, sf001):
     assert sizes and max(sizes) <= 8000
 
 
-def test_versions_cross_a_shuffle_with_each_text_once(spark, sf001):
-    nodes, texts = [events.event_code_enrichment(spark, sf001)._jdf.queryExecution().executedPlan().executedPlan()], []
+def shuffles(plan):
+    """The shuffles of a physical plan, as nodes of the JVM."""
+    nodes = [plan]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "Exchange":
-            texts.append(node.schema().json().count('"string"'))
+            yield node
         nodes += [node.children().apply(i) for i in range(node.children().size())]
+
+
+def test_versions_cross_a_shuffle_with_each_text_once(spark, sf001):
+    plan = events.event_code_enrichment(spark, sf001)._jdf.queryExecution().executedPlan().executedPlan()
+    texts = [node.schema().json().count('"string"') for node in shuffles(plan)]
     assert texts == [2]  # the mention text and the event code
+
+
+def test_merge_shuffles_only_events_that_arrive(spark):
+    first = spark.range(1000).selectExpr("id AS global_event_id", "'010' AS event_code", "'1' AS num_mentions",
+                                         "'20240101.zip' AS source_file")
+    table = stored(events.merge_event_versions(None, first), new_run_dir(spark, "versions"))
+    later = first.where("global_event_id >= 995").withColumn("source_file", F.lit("20240102.zip"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan keeps its shuffles after it ran
+    try:
+        merged = events.version_view(events.merge_event_versions(table, later))
+        rows = merged.collect()
+        plan = merged._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r["global_event_id"] for r in rows if r["versions"] == 2) == [995, 996, 997, 998, 999]
+    assert len(rows) == 1000
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles(plan)) < 50
